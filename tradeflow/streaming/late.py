@@ -1,0 +1,83 @@
+"""Trades a live window stream drops as too late for its watermark.
+
+Structured Streaming sets the watermark of a micro-batch from the largest
+event time of the batches before it, minus the delay, and drops a trade's
+row for every window that ends at or before that watermark. This job
+recomputes those drops from the trade topic in batch: records are put into
+the micro-batch of their broker time (one per trigger interval), the
+watermark of each batch is the running maximum of earlier batches minus the
+delay, and the dropped (trade, window) pairs are counted per symbol and window.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tradeflow.operators.messages import decode_trade_messages
+
+
+def interval_micros(spark: SparkSession, interval: str) -> int:
+    """Length of a duration string such as '30 seconds' in microseconds."""
+    return spark.sql(
+        f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00+00:00' + INTERVAL {interval}) AS us"
+    ).first()["us"]
+
+
+def late_trades_dropped(
+    records: DataFrame,
+    watermark: str = "30 seconds",
+    trigger: str = "15 seconds",
+    duration: str = "1 minute",
+    slide: str = "30 seconds",
+) -> DataFrame:
+    """Per symbol and window: trades dropped by the watermark, their volume, and
+    the first and last arrival of a dropped trade.
+
+    The micro-batch series has one row per trigger interval, so the running
+    maximum runs over a series that grows with the time covered, not with the
+    number of trades; the per-trade work is an equi-join on the batch number.
+    """
+    spark = records.sparkSession
+    delay_us = interval_micros(spark, watermark)
+    trigger_us = interval_micros(spark, trigger)
+    trades = (
+        decode_trade_messages(records, keep=("timestamp",))
+        .where(F.col("event_ts").isNotNull())
+        .withColumn("_batch", F.floor(F.unix_micros("timestamp") / F.lit(trigger_us)))
+    )
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        trades.groupBy("_batch")
+        .agg(F.max(F.unix_micros("event_ts")).alias("_max_us"))
+        .select("_batch", (F.max("_max_us").over(earlier) - F.lit(delay_us)).alias("_wm_us"))
+        .where(F.col("_wm_us").isNotNull())
+    )
+    late = trades.join(marks, "_batch").where(F.unix_micros("event_ts") <= F.col("_wm_us"))
+    pairs = late.select(
+        "symbol",
+        "quantity",
+        F.col("timestamp").alias("arrived_at"),
+        "_wm_us",
+        F.window("event_ts", duration, slide).alias("window"),
+    ).where(F.unix_micros(F.col("window.end")) <= F.col("_wm_us"))
+    return (
+        pairs.groupBy("symbol", "window")
+        .agg(
+            F.count(F.lit(1)).alias("dropped_trades"),
+            F.sum("quantity").alias("dropped_volume"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.timestamp_micros(F.max("_wm_us")).alias("watermark"),
+        )
+        .select(
+            "symbol",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "dropped_trades",
+            "dropped_volume",
+            "first_arrival",
+            "last_arrival",
+            "watermark",
+        )
+    )
