@@ -21,8 +21,10 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def is_positive(col: Column) -> Column:
-    """True only for a number above zero: null and NaN give false.
+    """True for a number above zero, false for NaN, zero or less, null for null.
 
     Spark orders NaN above every number, so ``NaN > 0`` alone would be true.
+    As a filter, null fails too; the comparison is left bare so that Spark
+    pushes it into the scan.
     """
-    return F.coalesce((col > 0) & ~F.isnan(col), F.lit(False))
+    return (col > 0) & ~F.isnan(col)

@@ -35,7 +35,7 @@ def clean_trades(raw_trades: DataFrame) -> DataFrame:
 
 def rejected_trades(raw_trades: DataFrame) -> DataFrame:
     """The raw trades that ``clean_trades`` drops, all columns as stored."""
-    return raw_trades.where(~_valid_trade()).select(*schemas.RAW_TRADES_COLUMNS)
+    return raw_trades.where(~F.coalesce(_valid_trade(), F.lit(False))).select(*schemas.RAW_TRADES_COLUMNS)
 
 
 def clean_metrics(raw_metrics: DataFrame) -> DataFrame:
