@@ -16,11 +16,22 @@ from tradeflow.functions import epoch_millis_to_timestamp, utc_iso_text
 _FEED_KEYS = ("s", "p", "q", "T", "E", "m")
 
 
+def parse_once(df: DataFrame, parsed: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Expand a parsed struct into columns, evaluating the parse exactly once.
+
+    The struct is produced by a generator (``inline`` of a one-element array).
+    Catalyst cannot push later filters on the struct's fields beneath a
+    generator, so a filter such as ``event_ts IS NOT NULL`` does not make
+    Spark parse the JSON again for itself.
+    """
+    return df.select(F.inline(F.array(parsed)), *keep)
+
+
 def _normalized_frame(frames: DataFrame) -> DataFrame:
     """Frames with their parsed trade fields and a keep flag."""
-    data = F.from_json(F.col("frame"), schemas.EXCHANGE_ENVELOPE)["data"]
+    envelope = F.from_json(F.col("frame"), schemas.EXCHANGE_ENVELOPE)
     return (
-        frames.withColumn("_d", data)
+        parse_once(frames, F.struct(envelope["data"].alias("_d")), keep=("received_at", "frame"))
         .withColumn("_price", F.expr("try_cast(_d.p AS DOUBLE)"))
         .withColumn("_quantity", F.expr("try_cast(_d.q AS DOUBLE)"))
         .withColumn(
@@ -74,9 +85,9 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     ``keep`` names record columns to carry along after the trade columns.
     """
     message = F.from_json(F.col("value").cast("string"), schemas.TRADE_MESSAGE)
-    return records.select(message.alias("_m"), *keep).select(
-        *[F.col(f"_m.{name}").alias(name) for name in schemas.TRADE_MESSAGE_COLUMNS],
-        epoch_millis_to_timestamp(F.col("_m.event_time")).alias("event_ts"),
+    return parse_once(records, message, keep).select(
+        *schemas.TRADE_MESSAGE_COLUMNS,
+        epoch_millis_to_timestamp(F.col("event_time")).alias("event_ts"),
         *keep,
     )
 

@@ -1,0 +1,22 @@
+"""Parallelism guard for inputs that arrive in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input over the cluster when its scan gives fewer
+    partitions than the session can run at once.
+
+    A table stored as one large parquet row group (or one gzip file) is read
+    by a single task, which then does all of the CPU-heavy work that follows
+    it (JSON parsing, partial aggregation). A large table already scans as
+    many splits, so no shuffle is added there; streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -38,9 +38,10 @@ log = logging.getLogger(__name__)
 def topic_source(spark: SparkSession, tables: str, name: str = "trade_records") -> TopicSource:
     """The stored topic table as a file topic source."""
     path = table_path(tables, name)
+    spread_to = spark.sparkContext.defaultParallelism
     if is_dir(spark, path):
-        return TopicSource(format="files", path=path)
-    return TopicSource(format="files", path=tables.rstrip("/"), glob=f"{name}.parquet")
+        return TopicSource(format="files", path=path, min_partitions=spread_to)
+    return TopicSource(format="files", path=tables.rstrip("/"), glob=f"{name}.parquet", min_partitions=spread_to)
 
 
 def _decoded_stream(spark: SparkSession, source: TopicSource) -> DataFrame:

@@ -21,6 +21,12 @@ class TopicSource:
 
     ``format="kafka"`` subscribes to ``topic`` on ``servers``; ``format="files"``
     reads parquet record files under ``path`` (``glob`` narrows the files).
+
+    ``min_partitions`` spreads the reading over at least that many tasks.
+    Kafka splits large topic partitions by offset range (``minPartitions``),
+    so a hot partition, such as the one every ``BTCUSDT`` message goes to, is
+    read and decoded by several tasks without a shuffle; a file topic is
+    round-robined instead.
     """
 
     format: str = "kafka"
@@ -28,6 +34,7 @@ class TopicSource:
     topic: str = "market.trades.v1"
     path: str | None = None
     glob: str | None = None
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -52,6 +59,8 @@ def read_trade_stream(
             .option("startingOffsets", starting_offsets)
             .option("failOnDataLoss", "false")
         )
+        if source.min_partitions:
+            reader = reader.option("minPartitions", source.min_partitions)
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*schemas.TOPIC_RECORD_COLUMNS)
@@ -63,7 +72,10 @@ def read_trade_stream(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        return reader.parquet(source.path).select(*schemas.TOPIC_RECORD_COLUMNS)
+        records = reader.parquet(source.path).select(*schemas.TOPIC_RECORD_COLUMNS)
+        if source.min_partitions:
+            records = records.repartition(source.min_partitions)
+        return records
     raise ValueError(f"unknown topic source format {source.format!r}")
 
 
@@ -78,6 +90,8 @@ def read_trade_records(spark: SparkSession, source: TopicSource) -> DataFrame:
             .option("endingOffsets", "latest")
             .option("failOnDataLoss", "false")
         )
+        if source.min_partitions:
+            reader = reader.option("minPartitions", source.min_partitions)
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*schemas.TOPIC_RECORD_COLUMNS)
