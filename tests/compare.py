@@ -79,3 +79,18 @@ def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False, rel
         want = sorted(want, key=lambda r: tuple(_key(v) for v in r))
     bad = [(g, w) for g, w in zip(got, want) if not _same(g, w, rel, abs_)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_frames_close(a, b, rel: float = 1e-9, abs_: float = 1e-9):
+    """Two DataFrames hold the same rows as multisets, doubles up to a tolerance.
+
+    Double sums depend on the order rows are added in, which changes with
+    partitioning, so equal plans over different partitionings agree only
+    to the last bits.
+    """
+    assert list(a.columns) == list(b.columns), (a.columns, b.columns)
+    left = sorted((_norm(tuple(r)) for r in a.collect()), key=lambda r: tuple(_key(v) for v in r))
+    right = sorted((_norm(tuple(r)) for r in b.collect()), key=lambda r: tuple(_key(v) for v in r))
+    assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
+    bad = [(x, y) for x, y in zip(left, right) if not _same(x, y, rel, abs_)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
