@@ -24,6 +24,32 @@ def interval_micros(spark: SparkSession, interval: str) -> int:
     ).first()["us"]
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _earlier_maximum(per_batch: DataFrame, trigger_us: int) -> DataFrame:
+    """For each micro-batch, the largest event time of all earlier batches.
+
+    Two levels keep every window partition small: a running maximum inside
+    each UTC day (partitioned by day), and a running maximum over the daily
+    maxima of earlier days, a series of one row per day.
+    """
+    batches = per_batch.withColumn("_day", F.floor(F.col("_batch") * F.lit(trigger_us) / F.lit(_MICROS_PER_DAY)))
+    in_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = batches.groupBy("_day").agg(F.max("_max_us").alias("_day_max")).select(
+        "_day", F.max("_day_max").over(earlier_days).alias("_before_day")
+    )
+    return (
+        batches.withColumn("_in_day", F.max("_max_us").over(in_day))
+        .join(days, "_day")
+        .select(
+            "_batch",
+            F.greatest(F.col("_in_day"), F.col("_before_day")).alias("_prior_us"),
+        )
+    )
+
+
 def late_trades_dropped(
     records: DataFrame,
     watermark: str = "30 seconds",
@@ -34,9 +60,10 @@ def late_trades_dropped(
     """Per symbol and window: trades dropped by the watermark, their volume, and
     the first and last arrival of a dropped trade.
 
-    The micro-batch series has one row per trigger interval, so the running
-    maximum runs over a series that grows with the time covered, not with the
-    number of trades; the per-trade work is an equi-join on the batch number.
+    The micro-batch series has one row per trigger interval and its running
+    maximum is taken per day, then across days, so it grows with the time
+    covered, not with the number of trades; the per-trade work is an
+    equi-join on the batch number.
     """
     spark = records.sparkSession
     delay_us = interval_micros(spark, watermark)
@@ -46,13 +73,10 @@ def late_trades_dropped(
         .where(F.col("event_ts").isNotNull())
         .withColumn("_batch", F.floor(F.unix_micros("timestamp") / F.lit(trigger_us)))
     )
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        trades.groupBy("_batch")
-        .agg(F.max(F.unix_micros("event_ts")).alias("_max_us"))
-        .select("_batch", (F.max("_max_us").over(earlier) - F.lit(delay_us)).alias("_wm_us"))
-        .where(F.col("_wm_us").isNotNull())
-    )
+    per_batch = trades.groupBy("_batch").agg(F.max(F.unix_micros("event_ts")).alias("_max_us"))
+    marks = _earlier_maximum(per_batch, trigger_us).select(
+        "_batch", (F.col("_prior_us") - F.lit(delay_us)).alias("_wm_us")
+    ).where(F.col("_wm_us").isNotNull())
     late = trades.join(marks, "_batch").where(F.unix_micros("event_ts") <= F.col("_wm_us"))
     pairs = late.select(
         "symbol",
