@@ -162,3 +162,16 @@ def test_dedupe_collapses_nulls_and_nan(spark):
     out = ops.dedupe_trade_archive(df).collect()
     assert len(out) == 2
     assert any(r.price is not None and math.isnan(r.price) for r in out)
+
+
+def test_null_comparison_is_flat_and_zero_open_raises_no_alert(spark):
+    rows = five_windows("NUL", [(100, 1), (1, 1), (1, 1), (1, 1), (1, 1)]) + five_windows(
+        "ZERO", [(0, 1), (1, 1), (1, 1), (1, 1), (1, 2)]
+    )
+    data = metrics(spark, rows).withColumn(
+        "price_close", F.when((F.col("symbol") == "NUL") & (F.col("window_start") == ts(BASE_MS + 4 * 30000)), None).otherwise(F.col("price_close"))
+    )
+    movers = {r.symbol: r for r in ops.top_movers(ops.clean_metrics(data)).collect()}
+    assert movers["NUL"].direction == "FLAT" and movers["NUL"].price_change_pct is None
+    assert ops.price_alerts(ops.top_movers(ops.clean_metrics(data))).count() == 0
+    assert [r.symbol for r in ops.list_symbols(ops.top_movers(ops.clean_metrics(data))).collect()] == ["NUL", "ZERO"]

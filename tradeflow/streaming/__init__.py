@@ -1,6 +1,12 @@
 """Structured Streaming plans: watermarked window metrics, sinks and the live job."""
 
-from tradeflow.streaming.job import StreamJobConfig, await_pipeline, run_stream_pipeline
+from tradeflow.streaming.job import (
+    StreamJobConfig,
+    archive_metrics,
+    archive_trades,
+    await_pipeline,
+    run_stream_pipeline,
+)
 from tradeflow.streaming.late import late_trades_dropped
 from tradeflow.streaming.metrics import finalized_window_metrics, live_window_metrics
 from tradeflow.streaming.sinks import (

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,29 +53,61 @@ def _trades(spark: SparkSession, config: StreamJobConfig):
     return decode_trade_messages(records)
 
 
+def archive_trades(
+    trades: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append every decoded trade of a stream (late or invalid ones included) to
+    the raw trades table, once per micro-batch."""
+    return archive_stream(trades, table, checkpoint, every=every, available_now=available_now, name="archive_trades")
+
+
+def archive_metrics(
+    trades: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str = "30 seconds",
+    watermark: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append finalized windows of a trade stream to the raw metrics table,
+    partitioned by the UTC day of the window start. Window state and the
+    watermark live in the checkpoint, so a restart continues them."""
+    metrics = finalized_window_metrics(trades, watermark)
+    return archive_stream(
+        metrics.withColumn("window_date", utc_date(F.col("window_start"))),
+        table,
+        checkpoint,
+        every=every,
+        available_now=available_now,
+        partition_by=("window_date",),
+        name="archive_metrics",
+    )
+
+
 def start_archive_trades(spark: SparkSession, config: StreamJobConfig) -> StreamingQuery:
     """Query 1: append every decoded record to the raw trades table."""
-    return archive_stream(
+    return archive_trades(
         _trades(spark, config),
         config.trades_table,
         f"{config.checkpoints}/trades",
         every=config.table_every,
         available_now=config.available_now,
-        name="archive_trades",
     )
 
 
 def start_archive_metrics(spark: SparkSession, config: StreamJobConfig) -> StreamingQuery:
     """Query 2: append finalized windows to the raw metrics table, by UTC day."""
-    metrics = finalized_window_metrics(_trades(spark, config), config.watermark)
-    return archive_stream(
-        metrics.withColumn("window_date", utc_date(F.col("window_start"))),
+    return archive_metrics(
+        _trades(spark, config),
         config.metrics_table,
         f"{config.checkpoints}/metrics",
         every=config.table_every,
+        watermark=config.watermark,
         available_now=config.available_now,
-        partition_by=("window_date",),
-        name="archive_metrics",
     )
 
 

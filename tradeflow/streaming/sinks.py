@@ -281,6 +281,8 @@ def preview_writer(table: str, checkpoint: str, rows: int = 20):
         shown = df.orderBy(F.col("window_start").desc(), F.col("symbol").asc_nulls_first()).limit(rows)
         shown = shown.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if shown.isEmpty():
+                return
             shown.show(rows, truncate=False)
             write_table(shown, batch_id)
         finally:
