@@ -14,12 +14,14 @@ from tradeflow.functions import (
 )
 
 
-def hourly_candles(clean: DataFrame) -> DataFrame:
+def hourly_candles(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Per symbol and UTC hour of ``traded_at``: trade count, volume, turnover,
     low, high and VWAP, measures at 6 places. There is no open or close.
 
     A null symbol or hour forms its own group. Partial aggregation runs before
-    the shuffle, so a hot symbol costs one row per task and hour.
+    the shuffle, so a hot symbol costs one row per task and hour. Rows come
+    ordered by symbol, newest hour first; ``ordered=False`` skips that global
+    sort, for writing a table (which keeps no order).
     """
     agg = clean.groupBy("symbol", utc_hour_floor(F.col("traded_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("trade_count"),
@@ -29,7 +31,7 @@ def hourly_candles(clean: DataFrame) -> DataFrame:
         F.max("price").alias("_high"),
         F.sum(F.col("price") * F.col("quantity")).alias("_weighted"),
     )
-    return agg.select(
+    candles = agg.select(
         "symbol",
         "hour",
         "trade_count",
@@ -38,12 +40,14 @@ def hourly_candles(clean: DataFrame) -> DataFrame:
         round_half_away(F.col("_low"), 6).alias("low"),
         round_half_away(F.col("_high"), 6).alias("high"),
         round_half_away(ratio(F.col("_weighted"), F.col("_volume")), 6).alias("vwap"),
-    ).orderBy(F.col("symbol").asc(), F.col("hour").desc())
+    )
+    return candles.orderBy(F.col("symbol").asc(), F.col("hour").desc()) if ordered else candles
 
 
-def volume_heatmap(clean: DataFrame) -> DataFrame:
+def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Per symbol, UTC hour of day (0-23) and weekday (1 = Sunday) over all
-    history: trade count, volume at 4 places and mean price at 6."""
+    history: trade count, volume at 4 places and mean price at 6. Ordered by
+    symbol, weekday and hour unless ``ordered=False``."""
     traded_at = F.col("traded_at")
     agg = clean.groupBy(
         "symbol",
@@ -54,17 +58,18 @@ def volume_heatmap(clean: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_volume"),
         F.avg("price").alias("_avg_price"),
     )
-    return agg.select(
+    cells = agg.select(
         "symbol",
         "hour_of_day",
         "day_of_week",
         "trade_count",
         round_half_away(F.col("_volume"), 4).alias("volume"),
         round_half_away(F.col("_avg_price"), 6).alias("avg_price"),
-    ).orderBy("symbol", "day_of_week", "hour_of_day")
+    )
+    return cells.orderBy("symbol", "day_of_week", "hour_of_day") if ordered else cells
 
 
-def top_movers(clean_metrics: DataFrame, lookback: int = 5) -> DataFrame:
+def top_movers(clean_metrics: DataFrame, lookback: int = 5, ordered: bool = True) -> DataFrame:
     """Per symbol, the change from the open of its ``lookback``-th newest window
     to the close of its newest, with direction.
 
@@ -72,7 +77,8 @@ def top_movers(clean_metrics: DataFrame, lookback: int = 5) -> DataFrame:
     a repeated row takes two positions. Symbols without a row ``lookback``
     give nothing. ``rn <= lookback`` lets Spark cut each symbol to its newest
     rows before the shuffle (WindowGroupLimit), and one conditional
-    aggregate replaces a self-join of row 1 with row ``lookback``.
+    aggregate replaces a self-join of row 1 with row ``lookback``. Ordered by
+    absolute change, descending, unless ``ordered=False``.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -101,7 +107,7 @@ def top_movers(clean_metrics: DataFrame, lookback: int = 5) -> DataFrame:
     )
     close, base = F.col("price_close"), F.col("_base_open")
     change = round_half_away(ratio(close - base, base) * 100, 4)
-    return (
+    movers = (
         agg.where(F.col("_rows") == lookback)
         .select(
             "symbol",
@@ -117,5 +123,7 @@ def top_movers(clean_metrics: DataFrame, lookback: int = 5) -> DataFrame:
             F.abs(change).alias("abs_change_pct"),
             F.when(close > base, "UP").when(close < base, "DOWN").otherwise("FLAT").alias("direction"),
         )
-        .orderBy(F.col("abs_change_pct").desc_nulls_last(), F.col("symbol").asc())
     )
+    if not ordered:
+        return movers
+    return movers.orderBy(F.col("abs_change_pct").desc_nulls_last(), F.col("symbol").asc())

@@ -23,14 +23,15 @@ def refresh_marts(
     the three marts under ``marts`` with their full results.
 
     Returns ``(mart, rows written)`` for each; the counts are observed while
-    writing, so no mart is read twice.
+    writing, so no mart is read twice. Tables keep no order, so the marts are
+    written unsorted; the serving queries sort what they return.
     """
     ops.clean_trades(raw_trades).createOrReplaceTempView("clean_trades")
     ops.clean_metrics(raw_metrics).createOrReplaceTempView("clean_metrics")
     builds = {
-        "hourly_candles": lambda: ops.hourly_candles(spark.table("clean_trades")),
-        "volume_heatmap": lambda: ops.volume_heatmap(spark.table("clean_trades")),
-        "top_movers": lambda: ops.top_movers(spark.table("clean_metrics"), 5),
+        "hourly_candles": lambda: ops.hourly_candles(spark.table("clean_trades"), ordered=False),
+        "volume_heatmap": lambda: ops.volume_heatmap(spark.table("clean_trades"), ordered=False),
+        "top_movers": lambda: ops.top_movers(spark.table("clean_metrics"), 5, ordered=False),
     }
     written = []
     for name in MARTS:
