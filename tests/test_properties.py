@@ -11,10 +11,18 @@ from tests.inputs import BASE_MS
 from tradeflow import operators as ops
 from tradeflow import schemas
 
+# Subnormal doubles are left out: a product that underflows rounds to a
+# multiple of the smallest subnormal, so even one trade's VWAP can leave its
+# own price range. Traded quantities are never that small.
 trade = st.tuples(
     st.sampled_from(["AAA", "BBB", None]),
-    st.one_of(st.none(), st.floats(min_value=1e-7, max_value=1e5), st.just(0.0), st.just(float("nan"))),
-    st.one_of(st.none(), st.floats(min_value=0.0, max_value=1e6)),
+    st.one_of(
+        st.none(),
+        st.floats(min_value=1e-7, max_value=1e5, allow_subnormal=False),
+        st.just(0.0),
+        st.just(float("nan")),
+    ),
+    st.one_of(st.none(), st.floats(min_value=0.0, max_value=1e6, allow_subnormal=False)),
     st.integers(min_value=0, max_value=600_000),
     st.integers(min_value=0, max_value=3_000),
 )
@@ -48,3 +56,20 @@ def test_candle_vwap_between_low_and_high(spark, rows):
         assert c.low - 1e-6 <= c.vwap <= c.high + 1e-6
     clean = ops.clean_trades(frame(spark, rows))
     assert clean.where(~(F.col("price") > 0) | ~(F.col("quantity") > 0) | F.isnan("price") | F.isnan("quantity")).count() == 0
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(trade, min_size=1, max_size=40), st.sampled_from([("1 minute", "30 seconds"), ("90 seconds", "30 seconds"), ("1 minute", "1 minute")]))
+def test_panes_equal_direct_windows(spark, rows, sizes):
+    from tradeflow.operators.windows import _windows_direct
+
+    df = frame(spark, rows)
+    assert_frames_close(ops.window_metrics(df, *sizes), _windows_direct(df, *sizes))
+
+
+def test_panes_equal_direct_windows_on_stored_trades(spark, tables):
+    from tradeflow.operators.windows import _windows_direct
+    from tradeflow.sources.tables import read_table
+
+    df = read_table(spark, tables, "trade_archive")
+    assert_frames_close(ops.window_metrics(df), _windows_direct(df, "1 minute", "30 seconds"))

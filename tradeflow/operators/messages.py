@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tradeflow import schemas
 from tradeflow.functions import epoch_millis_to_timestamp, utc_iso_text
 
-_FEED_KEYS = ("s", "p", "q", "T", "E", "m")
-
 
 def parse_once(df: DataFrame, parsed: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Expand a parsed struct into columns, evaluating the parse exactly once.

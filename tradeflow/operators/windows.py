@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions import ratio, round_half_away
+from tradeflow.functions.durations import duration_micros
 
-# Order of trades inside a window: event time, then trade time, then price
-# (nulls first). The price breaks the last tie, since trades carry no id, so
-# open and close do not depend on arrival or shuffle order.
 def _trade_order():
+    # Order of trades inside a window: event time, then trade time, then price
+    # (nulls first). The price breaks the last tie, since trades carry no id,
+    # so open and close do not depend on arrival or shuffle order.
     return F.struct("event_ts", "trade_time", "price")
 
 
-
 def window_metrics(
     trades: DataFrame,
     duration: str = "1 minute",
@@ -25,21 +25,35 @@ def window_metrics(
 
     Windows are half-open ``[start, start + duration)`` and aligned to the
     epoch, so with the defaults each trade falls in two windows. Rows without
-    ``event_ts`` are skipped; a null symbol forms its own group. On a stream
-    with a watermark the same plan keeps window state and evicts closed windows.
+    ``event_ts`` are skipped; a null symbol forms its own group.
+
+    A batch whose window length is a whole number of slides is aggregated in
+    panes (tumbling slices one slide long): trades are aggregated once per
+    symbol and pane, and each window then combines its panes. Trades are not
+    copied into every window they fall in, and the open and close of a window
+    are those of its first and last non-empty pane. A stream keeps the
+    single watermarked aggregation over Spark's ``window``, whose state the
+    watermark evicts.
     """
-    grouped = trades.where(F.col("event_ts").isNotNull()).groupBy(
-        F.window("event_ts", duration, slide).alias("window"), F.col("symbol")
-    )
-    agg = grouped.agg(
+    duration_us, slide_us = duration_micros(duration), duration_micros(slide)
+    if trades.isStreaming or duration_us % slide_us:
+        return _windows_direct(trades, duration, slide)
+    return _windows_by_pane(trades, slide_us, duration_us // slide_us)
+
+
+def _measures(grouped, open_order, close_order):
+    return grouped.agg(
         F.sum(F.col("price") * F.col("quantity")).alias("_turnover"),
         F.sum("quantity").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
         F.min("price").alias("price_min"),
         F.max("price").alias("price_max"),
-        F.min_by("price", _trade_order()).alias("price_open"),
-        F.max_by("price", _trade_order()).alias("price_close"),
+        F.min_by("price", open_order).alias("price_open"),
+        F.max_by("price", close_order).alias("price_close"),
     )
+
+
+def _finish(agg: DataFrame, start, end) -> DataFrame:
     change = ratio(F.col("price_close") - F.col("price_open"), F.col("price_open")) * 100
     return agg.select(
         "symbol",
@@ -51,9 +65,40 @@ def window_metrics(
         "price_open",
         "price_close",
         round_half_away(change, 4).alias("price_change_pct"),
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
+    )
+
+
+def _windows_direct(trades: DataFrame, duration: str, slide: str) -> DataFrame:
+    grouped = trades.where(F.col("event_ts").isNotNull()).groupBy(
+        F.window("event_ts", duration, slide).alias("window"), F.col("symbol")
+    )
+    agg = _measures(grouped, _trade_order(), _trade_order())
+    return _finish(agg, F.col("window.start"), F.col("window.end"))
+
+
+def _windows_by_pane(trades: DataFrame, slide_us: int, panes: int) -> DataFrame:
+    pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_us))
+    by_pane = _measures(
+        trades.where(F.col("event_ts").isNotNull()).groupBy("symbol", pane.alias("_pane")),
+        _trade_order(),
+        _trade_order(),
+    )
+    # Pane p belongs to the windows starting at panes p - panes + 1 .. p.
+    starts = F.sequence(F.col("_pane") - (panes - 1), F.col("_pane"))
+    into_windows = by_pane.select("*", F.explode(starts).alias("_start"))
+    agg = into_windows.groupBy("symbol", "_start").agg(
+        F.sum("_turnover").alias("_turnover"),
+        F.sum("volume").alias("volume"),
+        F.sum("trade_count").alias("trade_count"),
+        F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"),
+        F.min_by("price_open", "_pane").alias("price_open"),
+        F.max_by("price_close", "_pane").alias("price_close"),
     )
+    start_us = F.col("_start") * F.lit(slide_us)
+    return _finish(agg, F.timestamp_micros(start_us), F.timestamp_micros(start_us + F.lit(slide_us * panes)))
 
 
 def watermark_bound(trades: DataFrame, delay: str = "30 seconds"):
