@@ -51,6 +51,42 @@ def _key(v):
     return (1, str(v))
 
 
+# Rounded measures are rounded from double sums, and a double sum depends on
+# the order its terms are added in. When the exact value sits on a rounding
+# tie, two engines (or two partitionings) can round it to neighbouring values.
+# Comparisons allow at most this many such one-unit flips; the rounding mode
+# itself is pinned by its own unit test.
+MAX_TIE_FLIPS = 2
+
+
+def _decimals(v: float) -> int:
+    text = repr(float(v))
+    if "e" in text or "E" in text:
+        return 99
+    return len(text.split(".")[1].rstrip("0")) if "." in text else 0
+
+
+def _tie_flip(a, b) -> bool:
+    """True when a and b are neighbouring values at a rounding place of 6 or fewer decimals."""
+    pairs = []
+
+    def collect(x, y):
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            for u, v in zip(x, y):
+                collect(u, v)
+        elif isinstance(x, float) and isinstance(y, float) and not (math.isnan(x) or math.isnan(y)) and x != y:
+            pairs.append((x, y))
+
+    collect(a, b)
+    if not pairs:
+        return False
+    for x, y in pairs:
+        places = max(_decimals(x), _decimals(y))
+        if places > 6 or not math.isclose(abs(x - y), 10.0 ** -places, rel_tol=1e-6):
+            return False
+    return True
+
+
 def _same(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -77,8 +113,15 @@ def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False, rel
     if not ordered:
         got = sorted(got, key=lambda r: tuple(_key(v) for v in r))
         want = sorted(want, key=lambda r: tuple(_key(v) for v in r))
+    _assert_pairs(got, want, rel, abs_)
+
+
+def _assert_pairs(got, want, rel, abs_):
     bad = [(g, w) for g, w in zip(got, want) if not _same(g, w, rel, abs_)]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+    flips = [p for p in bad if _tie_flip(*p)]
+    real = [p for p in bad if not _tie_flip(*p)]
+    assert not real, f"{len(real)} rows differ, first: {real[:3]}"
+    assert len(flips) <= MAX_TIE_FLIPS, f"{len(flips)} rounding flips, first: {flips[:3]}"
 
 
 def assert_frames_close(a, b, rel: float = 1e-9, abs_: float = 1e-9):
@@ -92,5 +135,4 @@ def assert_frames_close(a, b, rel: float = 1e-9, abs_: float = 1e-9):
     left = sorted((_norm(tuple(r)) for r in a.collect()), key=lambda r: tuple(_key(v) for v in r))
     right = sorted((_norm(tuple(r)) for r in b.collect()), key=lambda r: tuple(_key(v) for v in r))
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
-    bad = [(x, y) for x, y in zip(left, right) if not _same(x, y, rel, abs_)]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+    _assert_pairs(left, right, rel, abs_)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,17 @@ def refresh_marts(
         "volume_heatmap": lambda: ops.volume_heatmap(spark.table("clean_trades"), ordered=False),
         "top_movers": lambda: ops.top_movers(spark.table("clean_metrics"), 5, ordered=False),
     }
-    written = []
-    for name in MARTS:
+
+    def write(name: str) -> tuple[str, int]:
         seen = Observation(f"{name}_rows")
         builds[name]().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(
             f"{marts.rstrip('/')}/{name}"
         )
-        written.append((name, int(seen.get["rows"])))
-    return written
+        return name, int(seen.get["rows"])
+
+    # The three rebuilds are independent jobs; submitting them together lets them share the cluster.
+    with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+        return list(pool.map(write, MARTS))
 
 
 def mart_refresh_job(spark: SparkSession, tables: str) -> DataFrame:

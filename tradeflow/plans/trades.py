@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,10 @@ from tradeflow.sources.tables import read_table as scan
 from tradeflow.storage import new_work_dir, remove_own_dir
 
 
+# Overwrite jobs submitted at once by the backfill.
+PARALLEL_WRITES = 4
+
+
 def raw_trades(spark: SparkSession, tables: str) -> DataFrame:
     return scan(spark, tables, "trade_archive")
 
@@ -100,7 +106,8 @@ def backfill_metrics(
     The windows are computed once and staged under the shared checkpoint
     folder; then each covered day of the table is overwritten with that day's
     windows (a ``batch=backfill`` partition), so a rerun gives the same table
-    and other days stay as they are. Returns the staged windows.
+    and other days stay as they are. The list of covered days is collected
+    (one row per UTC day). Returns the rebuilt days of the table.
     """
     metrics = ops.finalized_by_watermark(ops.window_metrics(trades), trades, watermark)
     stage = new_work_dir(spark, "metrics-backfill")
@@ -110,7 +117,8 @@ def backfill_metrics(
     staged_schema = T.StructType(schemas.RAW_METRICS.fields + [T.StructField("window_date", T.DateType())])
     staged = spark.read.schema(staged_schema).parquet(stage)
     days = sorted(r["window_date"] for r in staged.select("window_date").distinct().collect())
-    for day in days:
+
+    def overwrite_day(day):
         (
             staged.where(F.col("window_date") == F.lit(day))
             .select(*schemas.RAW_METRICS_COLUMNS)
@@ -119,6 +127,10 @@ def backfill_metrics(
             .partitionBy("batch")
             .parquet(f"{metrics_table.rstrip('/')}/window_date={day.isoformat()}")
         )
+
+    # Each day is its own overwrite job; running a few at once lets their tasks share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(days), PARALLEL_WRITES))) as pool:
+        list(pool.map(overwrite_day, days))
     remove_own_dir(spark, stage)
     if not days:
         return spark.createDataFrame([], schemas.RAW_METRICS)
