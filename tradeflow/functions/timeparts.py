@@ -13,6 +13,17 @@ _MICROS_PER_DAY = 86_400_000_000
 _MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Integer floor division of a long by a positive constant, exact for any long.
+
+    ``floor(value / divisor)`` goes through a double and can round up just
+    below a multiple once values are large; this stays in integers.
+    """
+    step = F.lit(int(divisor))
+    # Spark's ``div`` truncates toward zero; on an exact multiple that is the floor.
+    return F.call_function("div", value - F.pmod(value, step), step)
+
+
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null when null or out of range."""
     return F.when(F.abs(millis) <= _MAX_TIMESTAMP_MILLIS, F.timestamp_millis(millis))
@@ -26,13 +37,13 @@ def utc_hour_floor(ts: Column) -> Column:
 
 def utc_hour_of_day(ts: Column) -> Column:
     """UTC hour of the day, 0-23, as an integer."""
-    hours = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
+    hours = floor_div(F.unix_micros(ts), _MICROS_PER_HOUR)
     return F.pmod(hours, F.lit(24)).cast("int")
 
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of the timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), _MICROS_PER_DAY).cast("int"))
 
 
 def utc_day_of_week(ts: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import ratio, round_half_away
 from tradeflow.functions.durations import duration_micros
+from tradeflow.functions.timeparts import floor_div
 
 def _trade_order():
     # Order of trades inside a window: event time, then trade time, then price
@@ -79,7 +80,7 @@ def _windows_direct(trades: DataFrame, duration: str, slide: str) -> DataFrame:
 
 
 def _windows_by_pane(trades: DataFrame, slide_us: int, panes: int) -> DataFrame:
-    pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_us))
+    pane = floor_div(F.unix_micros("event_ts"), slide_us)
     by_pane = _measures(
         trades.where(F.col("event_ts").isNotNull()).groupBy("symbol", pane.alias("_pane")),
         _trade_order(),

@@ -11,19 +11,13 @@ delay, and the dropped (trade, window) pairs are counted per symbol and window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.durations import duration_micros
+from tradeflow.functions.timeparts import floor_div
 from tradeflow.operators.messages import decode_trade_messages
 
-
-def interval_micros(spark: SparkSession, interval: str) -> int:
-    """Length of a duration string such as '30 seconds' in microseconds."""
-    return spark.sql(
-        f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00+00:00' + INTERVAL {interval}) AS us"
-    ).first()["us"]
-
-
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -34,7 +28,7 @@ def _earlier_maximum(per_batch: DataFrame, trigger_us: int) -> DataFrame:
     each UTC day (partitioned by day), and a running maximum over the daily
     maxima of earlier days, a series of one row per day.
     """
-    batches = per_batch.withColumn("_day", F.floor(F.col("_batch") * F.lit(trigger_us) / F.lit(_MICROS_PER_DAY)))
+    batches = per_batch.withColumn("_day", floor_div(F.col("_batch") * F.lit(trigger_us), _MICROS_PER_DAY))
     in_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = batches.groupBy("_day").agg(F.max("_max_us").alias("_day_max")).select(
@@ -65,13 +59,12 @@ def late_trades_dropped(
     covered, not with the number of trades; the per-trade work is an
     equi-join on the batch number.
     """
-    spark = records.sparkSession
-    delay_us = interval_micros(spark, watermark)
-    trigger_us = interval_micros(spark, trigger)
+    delay_us = duration_micros(watermark)
+    trigger_us = duration_micros(trigger)
     trades = (
         decode_trade_messages(records, keep=("timestamp",))
         .where(F.col("event_ts").isNotNull())
-        .withColumn("_batch", F.floor(F.unix_micros("timestamp") / F.lit(trigger_us)))
+        .withColumn("_batch", floor_div(F.unix_micros("timestamp"), trigger_us))
     )
     per_batch = trades.groupBy("_batch").agg(F.max(F.unix_micros("event_ts")).alias("_max_us"))
     marks = _earlier_maximum(per_batch, trigger_us).select(
