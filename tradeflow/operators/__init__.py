@@ -9,6 +9,7 @@ from tradeflow.operators.messages import (
     encode_metric_messages,
     encode_trade_messages,
     normalize_exchange_trades,
+    quarantine_records,
     rejected_frames,
     undecodable_records,
 )

@@ -107,6 +107,15 @@ def undecodable_records(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_records(records: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+    """Append the records whose value is not a JSON object to their own table.
+
+    The trade archive is not touched; returns the quarantine table as stored.
+    """
+    undecodable_records(records).write.mode("append").format(fmt).save(table)
+    return records.sparkSession.read.format(fmt).load(table)
+
+
 def encode_trade_messages(trades: DataFrame) -> DataFrame:
     """One topic message per trade: key = symbol, value = JSON of the seven fields."""
     return trades.select(

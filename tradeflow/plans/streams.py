@@ -35,10 +35,11 @@ from tradeflow.streaming.sinks import (
 log = logging.getLogger(__name__)
 
 
-def topic_source(spark: SparkSession, tables: str, name: str = "trade_records") -> TopicSource:
-    """The stored topic table as a file topic source."""
+def topic_source(spark: SparkSession, tables: str, name: str = "trade_records", spread: bool = True) -> TopicSource:
+    """The stored topic table as a file topic source, read by as many tasks as
+    the session runs at once unless ``spread`` is off."""
     path = table_path(tables, name)
-    spread_to = spark.sparkContext.defaultParallelism
+    spread_to = spark.sparkContext.defaultParallelism if spread else None
     if is_dir(spark, path):
         return TopicSource(format="files", path=path, min_partitions=spread_to)
     return TopicSource(format="files", path=tables.rstrip("/"), glob=f"{name}.parquet", min_partitions=spread_to)
@@ -52,7 +53,7 @@ def read_trade_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every topic record read once as a stream from the earliest offsets."""
     work = new_work_dir(spark, "topic-read")
     query = (
-        subscribe(spark, topic_source(spark, tables), starting_offsets="earliest")
+        subscribe(spark, topic_source(spark, tables, spread=False), starting_offsets="earliest")
         .writeStream.format("parquet")
         .option("path", f"{work}/records")
         .option("checkpointLocation", f"{work}/checkpoint")
