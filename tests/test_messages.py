@@ -46,7 +46,8 @@ def test_decode_nulls_a_mistyped_field_only(spark):
 
 
 def test_undecodable_are_exactly_the_non_objects(spark):
-    values = [GOOD, "{}", '{"price":"1"}'] + JUNK
+    nan = '{"symbol":"X","price":NaN,"quantity":1}'
+    values = [GOOD, "{}", '{"price":"1"}', nan] + JUNK
     out = ops.undecodable_records(records(spark, values, keys=["K"] + [None] * (len(values) - 1)))
     assert sorted(r.value for r in out.collect()) == sorted(JUNK)
     assert out.columns == ["partition", "offset", "key", "value", "timestamp"]

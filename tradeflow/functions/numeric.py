@@ -28,3 +28,18 @@ def is_positive(col: Column) -> Column:
     pushes it into the scan.
     """
     return (col > 0) & ~F.isnan(col)
+
+
+def rounded_mean(col: Column, places: int) -> Column:
+    """Aggregate: the mean of ``col`` rounded half away from zero, computed exactly.
+
+    Values are summed as decimals of their written form, so a mean that is
+    exactly a rounding tie (three-decimal prices over a power-of-two count,
+    say) rounds the same way whatever order the rows arrive in. A group
+    holding a value no decimal can hold (infinity, or beyond 10^20) falls back
+    to the mean of doubles.
+    """
+    exact = col.try_cast("decimal(38,18)")
+    return F.when(
+        F.count(col) == F.count(exact), F.round(F.avg(exact), places).cast("double")
+    ).otherwise(F.round(F.avg(col), places))

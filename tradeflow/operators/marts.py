@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import (
     ratio,
     round_half_away,
+    rounded_mean,
     utc_day_of_week,
     utc_hour_floor,
     utc_hour_of_day,
@@ -46,8 +47,9 @@ def hourly_candles(clean: DataFrame, ordered: bool = True) -> DataFrame:
 
 def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Per symbol, UTC hour of day (0-23) and weekday (1 = Sunday) over all
-    history: trade count, volume at 4 places and mean price at 6. Ordered by
-    symbol, weekday and hour unless ``ordered=False``."""
+    history: trade count, volume at 4 places and mean price at 6. The mean is
+    exact (see ``rounded_mean``). Ordered by symbol, weekday and hour unless
+    ``ordered=False``."""
     traded_at = F.col("traded_at")
     agg = clean.groupBy(
         "symbol",
@@ -56,7 +58,7 @@ def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("quantity").alias("_volume"),
-        F.avg("price").alias("_avg_price"),
+        rounded_mean(F.col("price"), 6).alias("avg_price"),
     )
     cells = agg.select(
         "symbol",
@@ -64,7 +66,7 @@ def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
         "day_of_week",
         "trade_count",
         round_half_away(F.col("_volume"), 4).alias("volume"),
-        round_half_away(F.col("_avg_price"), 6).alias("avg_price"),
+        "avg_price",
     )
     return cells.orderBy("symbol", "day_of_week", "hour_of_day") if ordered else cells
 

@@ -91,8 +91,13 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as a JSON object.
+
+    Parsed with the same JSON reader options as the trade decoder, so that a
+    message it reads (one carrying a bare ``NaN``, for instance) counts as an
+    object; ``json_object_keys`` is stricter and would reject it.
+    """
+    return F.from_json(text, "map<string,string>").isNotNull()
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
