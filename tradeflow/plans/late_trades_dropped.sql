@@ -1,0 +1,39 @@
+-- Trades a live stream with a 15 s trigger and a 30 s watermark drops, per symbol and window:
+-- records go to the micro-batch of their broker time, the watermark of a batch is the largest
+-- event time of earlier batches minus 30 s, and a trade is dropped from every window of it that
+-- ends at or before that watermark.
+WITH r AS (
+    SELECT "timestamp" AS arrived_at, CASE WHEN value IS NOT NULL THEN decode(value) END AS v FROM trade_records
+), o AS (
+    SELECT arrived_at, CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v END END AS j FROM r
+), t AS (
+    SELECT arrived_at,
+           epoch_us(arrived_at) // 15000000 AS batch,
+           CASE json_type(j, '$.symbol') WHEN 'VARCHAR' THEN json_extract_string(j, '$.symbol')
+                WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.symbol') AS VARCHAR) END AS symbol,
+           CASE WHEN json_type(j, '$.quantity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(j, '$.quantity') AS DOUBLE) END AS quantity,
+           CASE WHEN json_type(j, '$.event_time') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(j, '$.event_time') AS BIGINT) * 1000 END AS event_us
+    FROM o
+), trades AS (
+    SELECT * FROM t WHERE event_us IS NOT NULL
+), marks AS (
+    SELECT batch, max(batch_max) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000000 AS wm
+    FROM (SELECT batch, max(event_us) AS batch_max FROM trades GROUP BY batch)
+), late AS (
+    SELECT trades.*, marks.wm, unnest([event_us - (event_us % 30000000) - 30000000, event_us - (event_us % 30000000)]) AS start_us
+    FROM trades JOIN marks USING (batch)
+    WHERE marks.wm IS NOT NULL AND event_us <= marks.wm
+)
+SELECT symbol,
+       timezone('UTC', make_timestamp(start_us)) AS window_start,
+       timezone('UTC', make_timestamp(start_us + 60000000)) AS window_end,
+       count(*) AS dropped_trades,
+       sum(quantity) AS dropped_volume,
+       min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival,
+       timezone('UTC', make_timestamp(max(wm))) AS watermark
+FROM late
+WHERE start_us + 60000000 <= wm
+GROUP BY symbol, start_us
