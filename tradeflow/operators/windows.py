@@ -9,6 +9,7 @@ from tradeflow.functions import ratio, round_half_away
 from tradeflow.functions.durations import duration_micros
 from tradeflow.functions.timeparts import floor_div
 
+
 def _trade_order():
     # Order of trades inside a window: event time, then trade time, then price
     # (nulls first). The price breaks the last tie, since trades carry no id,
@@ -42,15 +43,15 @@ def window_metrics(
     return _windows_by_pane(trades, slide_us, duration_us // slide_us)
 
 
-def _measures(grouped, open_order, close_order):
+def _measures(grouped):
     return grouped.agg(
         F.sum(F.col("price") * F.col("quantity")).alias("_turnover"),
         F.sum("quantity").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
         F.min("price").alias("price_min"),
         F.max("price").alias("price_max"),
-        F.min_by("price", open_order).alias("price_open"),
-        F.max_by("price", close_order).alias("price_close"),
+        F.min_by("price", _trade_order()).alias("price_open"),
+        F.max_by("price", _trade_order()).alias("price_close"),
     )
 
 
@@ -75,17 +76,13 @@ def _windows_direct(trades: DataFrame, duration: str, slide: str) -> DataFrame:
     grouped = trades.where(F.col("event_ts").isNotNull()).groupBy(
         F.window("event_ts", duration, slide).alias("window"), F.col("symbol")
     )
-    agg = _measures(grouped, _trade_order(), _trade_order())
+    agg = _measures(grouped)
     return _finish(agg, F.col("window.start"), F.col("window.end"))
 
 
 def _windows_by_pane(trades: DataFrame, slide_us: int, panes: int) -> DataFrame:
     pane = floor_div(F.unix_micros("event_ts"), slide_us)
-    by_pane = _measures(
-        trades.where(F.col("event_ts").isNotNull()).groupBy("symbol", pane.alias("_pane")),
-        _trade_order(),
-        _trade_order(),
-    )
+    by_pane = _measures(trades.where(F.col("event_ts").isNotNull()).groupBy("symbol", pane.alias("_pane")))
     # Pane p belongs to the windows starting at panes p - panes + 1 .. p.
     starts = F.sequence(F.col("_pane") - (panes - 1), F.col("_pane"))
     into_windows = by_pane.select("*", F.explode(starts).alias("_start"))
@@ -102,14 +99,17 @@ def _windows_by_pane(trades: DataFrame, slide_us: int, panes: int) -> DataFrame:
     return _finish(agg, F.timestamp_micros(start_us), F.timestamp_micros(start_us + F.lit(slide_us * panes)))
 
 
-def watermark_bound(trades: DataFrame, delay: str = "30 seconds"):
-    """The final watermark of a stream over ``trades``: largest ``event_ts`` minus ``delay``.
+def watermark_bound(trades: DataFrame, delay: str = "30 seconds") -> int | None:
+    """The final watermark of a stream over ``trades``, in epoch microseconds:
+    the largest ``event_ts`` minus ``delay``.
 
-    Returns a Python datetime (one scalar from a global aggregate), or None
-    when no trade has an event time.
+    One scalar from a global aggregate, or None when no trade has an event
+    time. It stays an integer, so no time zone touches it on the way.
     """
-    row = trades.agg((F.max("event_ts") - F.expr(f"INTERVAL {delay}")).alias("bound")).first()
-    return row["bound"] if row is not None else None
+    row = trades.agg(F.max(F.unix_micros("event_ts")).alias("latest")).first()
+    if row is None or row["latest"] is None:
+        return None
+    return int(row["latest"]) - duration_micros(delay)
 
 
 def finalized_by_watermark(metrics: DataFrame, trades: DataFrame, delay: str = "30 seconds") -> DataFrame:
@@ -121,4 +121,4 @@ def finalized_by_watermark(metrics: DataFrame, trades: DataFrame, delay: str = "
     bound = watermark_bound(trades, delay)
     if bound is None:
         return metrics.where(F.lit(False))
-    return metrics.where(F.col("window_end") <= F.lit(bound))
+    return metrics.where(F.unix_micros("window_end") <= F.lit(bound))
