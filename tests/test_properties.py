@@ -38,7 +38,7 @@ def frame(spark, rows):
     return spark.createDataFrame(data, schemas.RAW_TRADES)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(trade, min_size=1, max_size=40))
 def test_window_properties(spark, rows):
     df = frame(spark, rows)
@@ -48,7 +48,7 @@ def test_window_properties(spark, rows):
     assert_frames_close(ops.window_metrics(df.repartition(3).orderBy(F.rand(7))), windows)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(trade, min_size=1, max_size=40))
 def test_candle_vwap_between_low_and_high(spark, rows):
     candles = ops.hourly_candles(ops.clean_trades(frame(spark, rows))).collect()
@@ -58,7 +58,7 @@ def test_candle_vwap_between_low_and_high(spark, rows):
     assert clean.where(~(F.col("price") > 0) | ~(F.col("quantity") > 0) | F.isnan("price") | F.isnan("quantity")).count() == 0
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(trade, min_size=1, max_size=40), st.sampled_from([("1 minute", "30 seconds"), ("90 seconds", "30 seconds"), ("1 minute", "1 minute")]))
 def test_panes_equal_direct_windows(spark, rows, sizes):
     from tradeflow.operators.windows import _windows_direct
