@@ -55,3 +55,26 @@ def test_candles_read_only_needed_columns(spark, tables):
     schema_line = next(l for l in text.splitlines() if "ReadSchema" in l and "trade_time" in l)
     assert "ingested_at" not in schema_line and "event_ts" not in schema_line
     assert "IsNotNull(price)" in text
+
+
+def test_json_is_parsed_once_even_under_filters(spark, tables):
+    text = plan(topic.topic_to_movers(spark, tables))
+    assert text.count("from_json(") == 1
+    assert "Generate" in text
+
+
+def test_batch_windows_use_panes_not_expand(spark, tables):
+    text = plan(trades.window_metrics(spark, tables))
+    assert "Expand" not in text
+    assert text.count("Exchange hashpartitioning") <= 3
+
+
+def test_spread_only_when_the_scan_is_narrow(spark, tables):
+    from tradeflow.operators.partitioning import spread
+    from tradeflow.sources.tables import read_table
+
+    narrow = read_table(spark, tables, "trade_records")
+    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
