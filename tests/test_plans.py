@@ -78,3 +78,8 @@ def test_spread_only_when_the_scan_is_narrow(spark, tables):
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(wide) is wide
+
+
+def test_symbol_lookup_reaches_the_scan(spark, tables):
+    text = plan(trades.symbol_candles(spark, tables, "btcusdt"))
+    assert "EqualTo(symbol,BTCUSDT)" in text
