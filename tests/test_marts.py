@@ -175,3 +175,18 @@ def test_null_comparison_is_flat_and_zero_open_raises_no_alert(spark):
     assert movers["NUL"].direction == "FLAT" and movers["NUL"].price_change_pct is None
     assert ops.price_alerts(ops.top_movers(ops.clean_metrics(data))).count() == 0
     assert [r.symbol for r in ops.list_symbols(ops.top_movers(ops.clean_metrics(data))).collect()] == ["NUL", "ZERO"]
+
+
+def test_mart_and_lookup_orders(spark, tables):
+    from tradeflow.sources.tables import read_table
+
+    clean = ops.clean_trades(read_table(spark, tables, "trade_archive"))
+    candles = [(r.symbol or "", r.hour) for r in ops.hourly_candles(clean).collect()]
+    assert candles == sorted(candles, key=lambda k: (k[0], -k[1].timestamp() if k[1] else 0))
+    cells = [(r.symbol or "", r.day_of_week, r.hour_of_day) for r in ops.volume_heatmap(clean).collect()]
+    assert cells == sorted(cells)
+    raw = read_table(spark, tables, "window_archive")
+    movers = [(-(r.abs_change_pct if r.abs_change_pct is not None else -1), r.symbol) for r in ops.top_movers(ops.clean_metrics(raw)).collect()]
+    assert movers == sorted(movers)
+    listed = [r.symbol for r in ops.list_symbols(ops.top_movers(ops.clean_metrics(raw))).collect()]
+    assert listed == sorted(listed)
