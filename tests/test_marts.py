@@ -190,3 +190,12 @@ def test_mart_and_lookup_orders(spark, tables):
     assert movers == sorted(movers)
     listed = [r.symbol for r in ops.list_symbols(ops.top_movers(ops.clean_metrics(raw))).collect()]
     assert listed == sorted(listed)
+
+
+def test_long_subscription_lists_become_a_semi_join(spark, monkeypatch):
+    from tradeflow.operators import symbols
+
+    monkeypatch.setattr(symbols, "MAX_INLINE_PAIRS", 1)
+    df = trades(spark, [("BTCUSDT", 1.0, 1.0, BASE_MS, BASE_MS), ("ETHUSDT", 1.0, 1.0, BASE_MS, BASE_MS), ("XRPUSDT", 1.0, 1.0, BASE_MS, BASE_MS)])
+    pairs = spark.createDataFrame([(" btcusdt", None), ("ETHusdt", None)], schemas.TRACKED_PAIRS)
+    assert sorted(r.symbol for r in ops.select_symbols(df, pairs).collect()) == ["BTCUSDT", "ETHUSDT"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DEFAULT_PAIRS = ["btcusdt", "ethusdt", "bnbusdt", "solusdt", "xrpusdt", "dogeusdt"]
 
 # A subscription list longer than this is joined instead of inlined as a literal list.
-MAX_INLINE_PAIRS = 10_000
+MAX_INLINE_PAIRS = 1_000
 
 
 def tracked_symbols(pairs: DataFrame, column: str = "pair") -> DataFrame:
