@@ -94,3 +94,33 @@ def test_stream_job_matches_batch(spark, tmp_path):
     assert set(published.columns) >= set(schemas.TOPIC_RECORD_COLUMNS)
     live = ops.decode_metric_messages(published.select("value"))
     assert live.select("symbol", "window_start").distinct().count() == ops.window_metrics(trades).count()
+
+
+def test_preview_to_memory(spark, tmp_path):
+    from tradeflow.streaming import preview_metrics
+    from tradeflow.streaming.metrics import live_window_metrics
+    from tradeflow.sources.topic import read_trade_stream
+
+    folder = str(tmp_path / "topic")
+    write_batches(folder, late_trade_batches())
+    source = TopicSource(format="files", path=folder)
+    trades = ops.decode_trade_messages(read_trade_stream(spark, source, "earliest"))
+    query = preview_metrics(live_window_metrics(trades), sink="memory", name="preview_test", available_now=True)
+    query.awaitTermination()
+    assert spark.table("preview_test").count() == 10
+
+
+def test_publish_batch_and_read_topic_back(spark, tables):
+    from tradeflow.sources.topic import read_trade_records
+    from tradeflow.streaming import publish_batch
+
+    raw = read_table(spark, tables, "trade_archive").limit(500).persist()
+    sink = TopicSink(format="files", path=new_work_dir(spark, "batch-topic"), topic="market.trades.v1")
+    publish_batch(ops.encode_trade_messages(raw), sink, run="once", batch_id=0)
+    publish_batch(ops.encode_trade_messages(raw), sink, run="once", batch_id=0)
+    records = read_trade_records(spark, TopicSource(format="files", path=sink.path))
+    assert records.columns == schemas.TOPIC_RECORD_COLUMNS
+    assert records.count() == 500
+    assert records.select("partition", "offset").distinct().count() == 500
+    decoded = ops.decode_trade_messages(records)
+    assert decoded.exceptAll(raw).count() == 0 and raw.exceptAll(decoded).count() == 0
