@@ -124,3 +124,48 @@ def test_publish_batch_and_read_topic_back(spark, tables):
     assert records.select("partition", "offset").distinct().count() == 500
     decoded = ops.decode_trade_messages(records)
     assert decoded.exceptAll(raw).count() == 0 and raw.exceptAll(decoded).count() == 0
+
+
+def test_job_stops_every_query_when_one_stops(spark, tmp_path):
+    import time
+
+    from tradeflow.streaming import await_pipeline
+
+    folder = str(tmp_path / "topic")
+    write_batches(folder, late_trade_batches())
+    work = new_work_dir(spark, "stop-all")
+    config = config_for(spark, folder, work)
+    config.available_now = False
+    config.table_every = config.live_every = "1 second"
+    queries = run_stream_pipeline(spark, config, wait=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not all(q.lastProgress for q in queries):
+        time.sleep(0.5)
+    assert all(q.isActive for q in queries)
+    queries[0].stop()
+    await_pipeline(spark, queries, available_now=False)
+    assert not any(q.isActive for q in queries)
+
+
+def test_job_keeps_running_after_earlier_queries_ended(spark, tmp_path):
+    import threading
+    import time
+
+    from tradeflow.streaming import await_pipeline
+
+    folder = str(tmp_path / "topic")
+    write_batches(folder, late_trade_batches())
+    # A query of an earlier job has ended in this session.
+    earlier = config_for(spark, folder, new_work_dir(spark, "earlier"))
+    start_archive_trades(spark, earlier).awaitTermination()
+    config = config_for(spark, folder, new_work_dir(spark, "later"))
+    config.available_now = False
+    config.table_every = config.live_every = "1 second"
+    queries = run_stream_pipeline(spark, config, wait=False)
+    waiter = threading.Thread(target=await_pipeline, args=(spark, queries, False))
+    waiter.start()
+    time.sleep(5)
+    assert all(q.isActive for q in queries)
+    queries[1].stop()
+    waiter.join(60)
+    assert not waiter.is_alive() and not any(q.isActive for q in queries)

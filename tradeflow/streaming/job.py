@@ -164,7 +164,12 @@ def await_pipeline(spark: SparkSession, queries: list[StreamingQuery], available
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Wait on these queries only: the session-wide awaitAnyTermination also
+            # returns for queries of earlier jobs that ended in the same session.
+            while all(q.isActive for q in queries):
+                for q in queries:
+                    if q.awaitTermination(1):
+                        break
     finally:
         for q in queries:
             if q.isActive:
