@@ -8,34 +8,36 @@ temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings.
+    """The folder for checkpoints and working data that driver and executors share.
 
-    On a cluster ``spark.checkpoint.dir`` must be set. A local-mode session
-    (driver and executors in one process) without it gets a fresh folder of
-    its own, which is then registered as the session's checkpoint folder.
+    It is the one that ``spark.checkpoint.dir`` names. A session without that
+    setting uses ``_checkpoints`` in its warehouse folder, and registers it as
+    the session's checkpoint folder.
     """
-    location = spark.conf.get("spark.checkpoint.dir", None)
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:
-        location = spark.sparkContext.getCheckpointDir()
-    if not location:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder that every "
-                "executor and the driver can reach"
-            )
-        location = tempfile.mkdtemp(prefix="tradeflow-checkpoints-")
+        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(location)
-        location = spark.sparkContext.getCheckpointDir() or location
     return location.rstrip("/")
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder, and read back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    The table stays for as long as the caller's results may be read.
+    """
+    location = new_work_dir(df.sparkSession, label)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this run."""
     return f"{shared_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
