@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents used for the fit at most; beyond that, a random share of them.
 MAX_TRAINING_ROWS = 200_000
-#: Partitions whose sums are added up on the driver.
+#: Partitions of the training rows, each of which sums up its own.
 SUM_PARTITIONS = 32
 FOLDS = 5
 FEATURES = 192
@@ -84,7 +84,8 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = 7) -> QualityModel:
     """Fits on the documents that ``labels`` marks (``doc_id``, ``quality`` 1 or 0).
 
-    Reads ``doc_id`` and ``text`` of ``docs``. Null labels and ids are ignored.
+    Reads ``doc_id`` and ``text`` of ``docs``. At most about ``max_rows`` labels,
+    chosen by a hash of their ids, are sent to every executor. Null labels and ids are ignored.
     Each fold is scored by a model fitted without it, and those scores calibrate
     the final model. Without any labels every document scores 0.5; with labels
     of one kind only, every document gets that kind's score.
@@ -95,9 +96,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     statistics = F.pandas_udf(lambda texts: pd.Series([list(text_statistics(t)) for t in texts]), "array<double>")
     rows = (
         docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .select(statistics("text").alias("x"), "y", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
-        .repartition(SUM_PARTITIONS, "fold", F.xxhash64("x"))
+        .repartition(SUM_PARTITIONS)
         .persist()
     )
     try:
@@ -126,7 +127,8 @@ def _fit(rows: DataFrame, seed: int) -> QualityModel:
     if not moments[0]:
         return model
     sums = {k: np.zeros((FEATURES + 1, FEATURES + 2)) for k in range(FOLDS)}
-    for part in rows.mapInPandas(_normal_equations(model), "fold int, sums binary").collect():
+    summed = rows.mapInPandas(_normal_equations(model), "fold int, sums binary").groupBy("fold")
+    for part in summed.applyInPandas(_added_up, "fold int, sums binary").collect():
         sums[part.fold] += np.frombuffer(part.sums).reshape(FEATURES + 1, -1)
     total = sum(sums.values())
     without = np.array([_solve(total - sums[k]) for k in range(FOLDS)])
@@ -148,6 +150,11 @@ def _normal_equations(model: QualityModel) -> Callable:
     return run
 
 
+def _added_up(parts: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(s) for s in parts["sums"])
+    return pd.DataFrame({"fold": parts["fold"][:1], "sums": [total.tobytes()]})
+
+
 def _held_out_scores(model: QualityModel, without: np.ndarray) -> Callable:
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
