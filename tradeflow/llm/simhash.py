@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
         F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("root_id")).alias("component_id"),
         F.coalesce("root", "fingerprint").alias("group_key"),
     )
-    return own.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "group_key", "text_key")
+    # Written first, so that this join deals out both sides itself and can split a fingerprint that many copies share.
+    return own.join(staged(groups, "fingerprint-groups"), "fingerprint").select("doc_id", "fingerprint", "component_id", "group_key", "text_key")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
