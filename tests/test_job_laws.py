@@ -120,9 +120,3 @@ def test_backfill_replaces_covered_days_only(spark, folder):
     again = backfill_metrics(spark, raw, table)
     same(again, expected)
     same(read_table(spark, table, schema=schemas.RAW_METRICS), expected)
-
-
-def test_late_report_is_consistent(spark, folder):
-    late = topic.late_trades_dropped(spark, folder)
-    assert late.where(F.col("window_end") > F.col("watermark")).count() == 0
-    assert late.where(F.col("dropped_trades") < 1).count() == 0

@@ -3,13 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.inputs import BASE_MS, late_trade_batches, write_batches
 from tradeflow import operators as ops
 from tradeflow.sources.topic import TopicSource, read_trade_stream
 from tradeflow.storage import new_work_dir
-from tradeflow.streaming.late import late_trades_dropped
 from tradeflow.streaming.metrics import finalized_window_metrics, live_window_metrics
 from tradeflow.streaming.sinks import archive_stream
 
@@ -104,49 +102,3 @@ def test_candle_and_heatmap_include_the_late_trade(spark, topic):
     assert [(c.hour_of_day, c.day_of_week, c.trade_count, c.volume, c.avg_price) for c in cell] == [
         (17, 4, 10, 14.0, 193.5)
     ]
-
-
-def test_late_report_finds_the_dropped_trade(spark, topic):
-    records = spark.read.parquet(topic.path)
-    # Arrivals one trigger apart: batch i arrives at i * 15 s.
-    records = records.withColumn(
-        "timestamp",
-        F.timestamp_millis(F.lit(BASE_MS) + F.when(F.col("offset") < 3, 0)
-                           .when(F.col("offset") < 5, 15000)
-                           .when(F.col("offset") < 7, 30000)
-                           .when(F.col("offset") < 8, 45000)
-                           .otherwise(60000)),
-    )
-    late = late_trades_dropped(records)
-    got = sorted((int((r.window_start - at(0)).total_seconds()), r.dropped_trades) for r in late.collect())
-    assert got == [(-30, 1), (0, 1)]
-
-
-
-def test_late_report_equals_brute_force(spark, tables):
-    import pandas as pd
-
-    from tradeflow.sources.tables import read_table
-
-    records = read_table(spark, tables, "trade_records")
-    trades = ops.decode_trade_messages(records, keep=("timestamp",)).where(F.col("event_ts").isNotNull())
-    pdf = trades.select(
-        "symbol", F.unix_micros("timestamp").alias("arrived"), F.unix_micros("event_ts").alias("event")
-    ).toPandas()
-    pdf["batch"] = pdf["arrived"] // 15_000_000
-    prior = pdf.groupby("batch")["event"].max().sort_index().cummax().shift(1)
-    pdf["wm"] = pdf["batch"].map(prior) - 30_000_000
-    rows = []
-    for r in pdf.dropna(subset=["wm"]).itertuples():
-        if r.event > r.wm:
-            continue
-        start = r.event - r.event % 30_000_000
-        for s in (start - 30_000_000, start):
-            if s + 60_000_000 <= r.wm:
-                rows.append((r.symbol, s))
-    expected = pd.DataFrame(rows, columns=["symbol", "start"]).groupby(["symbol", "start"]).size()
-    got = late_trades_dropped(records).select(
-        "symbol", F.unix_micros("window_start").alias("start"), "dropped_trades"
-    ).toPandas().set_index(["symbol", "start"])["dropped_trades"]
-    assert len(expected) > 0
-    assert got.sort_index().to_dict() == expected.sort_index().to_dict()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.inputs import BASE_MS
 from tradeflow import operators as ops
 from tradeflow import schemas
+from tradeflow.functions import epoch_millis_to_timestamp
 
 NAN = float("nan")
 
@@ -192,10 +193,28 @@ def test_mart_and_lookup_orders(spark, tables):
     assert listed == sorted(listed)
 
 
-def test_long_subscription_lists_become_a_semi_join(spark, monkeypatch):
-    from tradeflow.operators import symbols
-
-    monkeypatch.setattr(symbols, "MAX_INLINE_PAIRS", 1)
+def test_configured_pairs_lose_surrounding_white_space(spark):
     df = trades(spark, [("BTCUSDT", 1.0, 1.0, BASE_MS, BASE_MS), ("ETHUSDT", 1.0, 1.0, BASE_MS, BASE_MS), ("XRPUSDT", 1.0, 1.0, BASE_MS, BASE_MS)])
-    pairs = spark.createDataFrame([(" btcusdt", None), ("ETHusdt", None)], schemas.TRACKED_PAIRS)
-    assert sorted(r.symbol for r in ops.select_symbols(df, pairs).collect()) == ["BTCUSDT", "ETHUSDT"]
+    pairs = spark.createDataFrame([(" btcusdt\t\n", None), ("\u00a0ETHusdt\u2003", None), (None, None)], schemas.TRACKED_PAIRS)
+    for listed in (pairs, [r.pair for r in pairs.collect()]):
+        assert sorted(r.symbol for r in ops.select_symbols(df, listed).collect()) == ["BTCUSDT", "ETHUSDT"]
+
+
+def test_extreme_times_and_prices_do_not_stop_marts(spark):
+    far = [-(2**63), 2**63 - 1, -9223372036854775, 9223372036854775]
+    df = trades(spark, [("A", 1e17, 1.0, BASE_MS, BASE_MS)])
+    times = F.explode(F.array(*[F.lit(ms) for ms in [*far, BASE_MS]]))
+    df = df.withColumn("trade_time", times).withColumn("event_time", F.col("trade_time"))
+    df = df.withColumn("event_ts", epoch_millis_to_timestamp(F.col("event_time")))
+    assert ops.window_metrics(df).count() == 2
+    clean = ops.clean_trades(df)
+    assert ops.hourly_candles(clean).count() == 2
+    assert {r.avg_price for r in ops.volume_heatmap(clean).collect()} == {1e17}
+
+
+def test_tied_vwap_rounds_up_on_any_partitioning(spark):
+    # 10929.04 / 256 = 42.6915625 exactly.
+    rows = [("A", 42.6915625, 0.1, BASE_MS, BASE_MS)] * 7 + [("A", 42.6915625, 1.7, BASE_MS, BASE_MS)] * 9
+    clean = ops.clean_trades(trades(spark, rows))
+    for n in (1, 2, 3, 5):
+        assert ops.hourly_candles(clean.repartition(n)).first().vwap == 42.691563

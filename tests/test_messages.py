@@ -105,3 +105,41 @@ def test_metric_messages_round_trip(spark, tables):
 def test_normalized_frames_plus_rejected_cover_the_feed(spark, tables):
     df = read_table(spark, tables, "exchange_frames")
     assert ops.normalize_exchange_trades(df).count() + ops.rejected_frames(df).count() == df.count()
+
+
+def test_only_whole_objects_are_trades(spark, tmp_path):
+    # Made-up messages, each with what it should decode to.
+    good = '{"symbol":"A","price":1.5,"quantity":2,"event_time":0}'
+    far = '{"symbol":"A","price":1.5,"event_time":-9223372036854775808}'
+    cases = [
+        (good, ("A", 1.5)),
+        (f" {good} ", ("A", 1.5)),
+        (good + " junk", (None, None)),
+        (good + good, (None, None)),
+        (f"{good},{good}", (None, None)),
+        (f"[{good}]", (None, None)),
+        ("null", (None, None)),
+        ("", (None, None)),
+        ("7", (None, None)),
+        ('{"symbol":"A","price":"NaN"}', ("A", None)),
+        ('{"symbol":"A","price":"-Infinity"}', ("A", None)),
+        ('{"symbol":"A","price":NaN}', ("A", "nan")),
+        ('{"symbol":"A","price":{},"quantity":1}', ("A", None)),
+        (far, ("A", 1.5)),
+    ]
+    rows = [(None, v.encode(), "t", 0, i, None, 0) for i, (v, _) in enumerate(cases)]
+    records = spark.createDataFrame(rows, schemas.TOPIC_RECORD)
+    found = ops.decode_trade_messages(records, keep=("offset",)).orderBy("offset").collect()
+    assert [(r.symbol, "nan" if r.price != r.price else r.price) for r in found] == [want for _, want in cases]
+    assert found[-1].event_ts is None
+    table = str(tmp_path / "quarantine")
+    for _ in range(2):
+        stored = ops.quarantine_records(records, table)
+        assert sorted(r.offset for r in stored.collect()) == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_nan_is_written_as_a_number(spark):
+    trade = spark.createDataFrame([("A", float("nan"), float("inf"), 1, 1, True, "x")], ", ".join(
+        f"{n} {t}" for n, t in zip(schemas.TRADE_MESSAGE_COLUMNS, ["string", "double", "double", "long", "long", "boolean", "string"])
+    ))
+    assert '"price":NaN,"quantity":Infinity,' in ops.encode_trade_messages(trade).first().value

@@ -31,7 +31,6 @@ def plan(df) -> str:
         metrics.live_snapshot,
         topic.topic_to_movers,
         topic.dedupe_topic_messages,
-        topic.late_trades_dropped,
         feed.feed_to_alerts,
     ],
 )
@@ -45,9 +44,8 @@ def test_movers_cut_each_symbol_before_shuffle(spark, tables):
     assert "WindowGroupLimit" in plan(trades.latest_candles_per_symbol(spark, tables))
 
 
-def test_tracked_pairs_reach_the_scan(spark, tables):
-    text = plan(trades.select_symbols(spark, tables))
-    assert "PushedFilters: [In(symbol," in text
+def test_tracked_pairs_are_semi_joined(spark, tables):
+    assert "LeftSemi" in plan(trades.select_symbols(spark, tables))
 
 
 def test_candles_read_only_needed_columns(spark, tables):
@@ -69,15 +67,9 @@ def test_batch_windows_use_panes_not_expand(spark, tables):
     assert text.count("Exchange hashpartitioning") <= 3
 
 
-def test_spread_only_when_the_scan_is_narrow(spark, tables):
-    from tradeflow.operators.partitioning import spread
-    from tradeflow.sources.tables import read_table
-
-    narrow = read_table(spark, tables, "trade_records")
-    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
+def test_inputs_are_not_shuffled_before_parsing(spark, tables):
+    for job in (topic.decode_trade_messages, feed.normalize_exchange_trades, feed.rejected_frames):
+        assert "Exchange" not in plan(job(spark, tables))
 
 
 def test_symbol_lookup_reaches_the_scan(spark, tables):

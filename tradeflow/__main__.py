@@ -7,7 +7,10 @@ this file with ``spark-submit tradeflow/__main__.py`` (package on the path):
         --metrics s3a://raw/metrics --checkpoints s3a://chk/trade-job
     python -m tradeflow refresh --raw-trades s3a://raw/trades --raw-metrics s3a://raw/metrics \\
         --marts s3a://marts
-    python -m tradeflow alerts --raw-metrics s3a://raw/metrics --threshold 0.5
+    python -m tradeflow alerts --marts s3a://marts --threshold 0.5
+    python -m tradeflow lookup candles --marts s3a://marts --symbol btcusdt
+    python -m tradeflow ingest --frames s3a://feed/frames --pairs s3a://config/pairs \\
+        --servers broker:9092 --checkpoint s3a://chk/producer
 """
 
 from __future__ import annotations
@@ -21,11 +24,21 @@ from pyspark.sql import SparkSession
 from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.plans import feed, metrics, refresh, streams, topic, trades
-from tradeflow.sources.tables import read_table
+from tradeflow.sources.feed import read_exchange_frames
+from tradeflow.sources.tables import read_mart, read_table
 from tradeflow.sources.topic import TopicSource
 from tradeflow.streaming.job import StreamJobConfig, run_stream_pipeline
 from tradeflow.streaming.sinks import TopicSink
 
+# What can be looked up: the mart, and how its rows are found.
+LOOKUPS = {
+    "alerts": ("top_movers", lambda mart, args: ops.price_alerts(mart)),
+    "candles": ("hourly_candles", lambda mart, args: ops.symbol_candles(mart, args.symbol, args.rows)),
+    "heatmap": ("volume_heatmap", lambda mart, args: ops.symbol_heatmap(mart, args.symbol)),
+    "movers": ("top_movers", lambda mart, args: ops.rank_movers(mart, args.rows)),
+    "symbols": ("top_movers", lambda mart, args: ops.list_symbols(mart)),
+}
+
 JOB_MODULES = (trades, metrics, topic, feed, streams, refresh)
 
 
@@ -71,9 +84,22 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--marts", required=True)
 
     alerts = sub.add_parser("alerts", help="check the movers for price spikes and log a report")
-    alerts.add_argument("--raw-metrics", required=True)
+    alerts.add_argument("--marts", required=True)
     alerts.add_argument("--threshold", type=float, default=0.5)
 
+    lookup = sub.add_parser("lookup", help="look up rows of the stored marts")
+    lookup.add_argument("what", choices=sorted(LOOKUPS))
+    lookup.add_argument("--marts", required=True)
+    lookup.add_argument("--symbol", default="btcusdt")
+    lookup.add_argument("--rows", type=int, default=24)
+
+    ingest = sub.add_parser("ingest", help="publish the trades of tracked pairs from a stream of exchange frames")
+    ingest.add_argument("--frames", required=True, help="folder that exchange frames arrive in")
+    ingest.add_argument("--pairs", required=True, help="table of tracked pairs")
+    ingest.add_argument("--servers", required=True)
+    ingest.add_argument("--topic", default="market.trades.v1")
+    ingest.add_argument("--checkpoint", required=True)
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = session()
@@ -107,9 +133,15 @@ def main(argv: list[str] | None = None) -> int:
         for mart, rows in written:
             logging.info("%s: %d rows", mart, rows)
     elif args.command == "alerts":
-        raw = read_table(spark, args.raw_metrics, schema=schemas.RAW_METRICS)
-        movers = ops.top_movers(ops.clean_metrics(raw))
-        ops.log_spike_report(ops.spike_report(movers, args.threshold))
+        ops.log_spike_report(ops.spike_report(read_mart(spark, args.marts, "top_movers"), args.threshold))
+    elif args.command == "lookup":
+        mart, find = LOOKUPS[args.what]
+        find(read_mart(spark, args.marts, mart), args).show(args.rows, truncate=False)
+    elif args.command == "ingest":
+        frames = read_exchange_frames(spark, args.frames, stream=True)
+        pairs = read_table(spark, args.pairs, schema=schemas.TRACKED_PAIRS)
+        sink = TopicSink(format="kafka", servers=args.servers, topic=args.topic)
+        feed.ingest_exchange_feed(frames, pairs, sink, args.checkpoint).awaitTermination()
     return 0
 
 

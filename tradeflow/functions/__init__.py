@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: rounding, ratios and UTC time parts."""
 
-from tradeflow.functions.numeric import is_positive, ratio, round_half_away, rounded_mean
+from tradeflow.functions.numeric import is_positive, ratio, round_computed, round_half_away
 from tradeflow.functions.timeparts import (
     epoch_millis_to_timestamp,
     served_time_text,
@@ -15,7 +15,7 @@ __all__ = [
     "ratio",
     "round_half_away",
     "is_positive",
-    "rounded_mean",
+    "round_computed",
     "epoch_millis_to_timestamp",
     "served_time_text",
     "utc_date",

@@ -30,16 +30,12 @@ def is_positive(col: Column) -> Column:
     return (col > 0) & ~F.isnan(col)
 
 
-def rounded_mean(col: Column, places: int) -> Column:
-    """Aggregate: the mean of ``col`` rounded half away from zero, computed exactly.
-
-    Values are summed as decimals of their written form, so a mean that is
-    exactly a rounding tie (three-decimal prices over a power-of-two count,
-    say) rounds the same way whatever order the rows arrive in. A group
-    holding a value no decimal can hold (infinity, or beyond 10^20) falls back
-    to the mean of doubles.
+def round_computed(col: Column, places: int) -> Column:
+    """Round a value computed from sums to ``places`` decimals, half away from zero.
+
+    The last bits of a sum of doubles depend on the order of its terms. The
+    value is taken at 15 significant digits first, which a double holds exactly,
+    so a result that is a rounding tie rounds the same way on any partitioning.
     """
-    exact = col.try_cast("decimal(38,18)")
-    return F.when(
-        F.count(col) == F.count(exact), F.round(F.avg(exact), places).cast("double")
-    ).otherwise(F.round(F.avg(col), places))
+    digits = F.when(col.isNotNull(), F.format_string("%.14e", col)).cast("double")
+    return F.round(digits, places)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
-# Largest magnitude of epoch milliseconds that fits a Spark timestamp.
-_MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
+# Epoch milliseconds of the years 1 to 9999, which Spark's timestamps cover.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -25,8 +25,8 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds as a timestamp; null when null or out of range."""
-    return F.when(F.abs(millis) <= _MAX_TIMESTAMP_MILLIS, F.timestamp_millis(millis))
+    """Epoch milliseconds as a timestamp; null when null or outside the years 1 to 9999."""
+    return F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), F.timestamp_millis(millis))
 
 
 def utc_hour_floor(ts: Column) -> Column:

@@ -26,7 +26,6 @@ from tradeflow.operators.serving import (
     symbol_heatmap,
 )
 from tradeflow.operators.symbols import select_symbols, tracked_symbols
-from tradeflow.operators.partitioning import spread
 from tradeflow.operators.windows import finalized_by_watermark, watermark_bound, window_metrics
 
 __all__ = [name for name in dir() if not name.startswith("_")]

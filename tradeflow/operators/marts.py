@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import (
     ratio,
+    round_computed,
     round_half_away,
-    rounded_mean,
     utc_day_of_week,
     utc_hour_floor,
     utc_hour_of_day,
@@ -36,19 +36,18 @@ def hourly_candles(clean: DataFrame, ordered: bool = True) -> DataFrame:
         "symbol",
         "hour",
         "trade_count",
-        round_half_away(F.col("_volume"), 6).alias("volume"),
-        round_half_away(F.col("_turnover"), 6).alias("turnover"),
+        round_computed(F.col("_volume"), 6).alias("volume"),
+        round_computed(F.col("_turnover"), 6).alias("turnover"),
         round_half_away(F.col("_low"), 6).alias("low"),
         round_half_away(F.col("_high"), 6).alias("high"),
-        round_half_away(ratio(F.col("_weighted"), F.col("_volume")), 6).alias("vwap"),
+        round_computed(ratio(F.col("_weighted"), F.col("_volume")), 6).alias("vwap"),
     )
     return candles.orderBy(F.col("symbol").asc(), F.col("hour").desc()) if ordered else candles
 
 
 def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Per symbol, UTC hour of day (0-23) and weekday (1 = Sunday) over all
-    history: trade count, volume at 4 places and mean price at 6. The mean is
-    exact (see ``rounded_mean``). Ordered by symbol, weekday and hour unless
+    history: trade count, volume at 4 places and mean price at 6. Ordered by symbol, weekday and hour unless
     ``ordered=False``."""
     traded_at = F.col("traded_at")
     agg = clean.groupBy(
@@ -58,15 +57,15 @@ def volume_heatmap(clean: DataFrame, ordered: bool = True) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("quantity").alias("_volume"),
-        rounded_mean(F.col("price"), 6).alias("avg_price"),
+        F.avg("price").alias("_mean"),
     )
     cells = agg.select(
         "symbol",
         "hour_of_day",
         "day_of_week",
         "trade_count",
-        round_half_away(F.col("_volume"), 4).alias("volume"),
-        "avg_price",
+        round_computed(F.col("_volume"), 4).alias("volume"),
+        round_computed(F.col("_mean"), 6).alias("avg_price"),
     )
     return cells.orderBy("symbol", "day_of_week", "hour_of_day") if ordered else cells
 

@@ -9,27 +9,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeflow import schemas
 from tradeflow.functions import epoch_millis_to_timestamp, utc_iso_text
+from tradeflow.storage import path_exists
 
 
-def parse_once(df: DataFrame, parsed: Column, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Expand a parsed struct into columns, evaluating the parse exactly once.
+def parse_once(df: DataFrame, text: Column, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The JSON object in ``text`` as a struct ``_message``, parsed exactly once.
 
-    The struct is produced by a generator (``inline`` of a one-element array).
-    Catalyst cannot push later filters on the struct's fields beneath a
-    generator, so a filter such as ``event_ts IS NOT NULL`` does not make
-    Spark parse the JSON again for itself.
+    Null unless the text is one whole JSON object. It is parsed as the only
+    element of an array, because the parser ignores what follows an object that
+    stands alone. The result comes out of a generator: Catalyst cannot push
+    later filters on its fields beneath that and parse again for them.
     """
-    return df.select(F.inline(F.array(parsed)), *keep)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    rows = df.select(F.explode(F.array(parsed)).alias("_parsed"), *keep)
+    only = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
+    return rows.select(only.alias("_message"), *keep)
 
 
 def _normalized_frame(frames: DataFrame) -> DataFrame:
     """Frames with their parsed trade fields and a keep flag."""
-    envelope = F.from_json(F.col("frame"), schemas.EXCHANGE_ENVELOPE)
     return (
-        parse_once(frames, F.struct(envelope["data"].alias("_d")), keep=("received_at", "frame"))
+        parse_once(frames, F.col("frame"), schemas.EXCHANGE_ENVELOPE, keep=("received_at", "frame"))
+        .withColumn("_d", F.col("_message.data"))
         .withColumn("_price", F.expr("try_cast(_d.p AS DOUBLE)"))
         .withColumn("_quantity", F.expr("try_cast(_d.q AS DOUBLE)"))
         .withColumn(
@@ -82,8 +87,14 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     of nulls. Numbers keep their written value (doubles, not floats).
     ``keep`` names record columns to carry along after the trade columns.
     """
-    message = F.from_json(F.col("value").cast("string"), schemas.TRADE_MESSAGE)
-    return parse_once(records, message, keep).select(
+    text = records.withColumn("_text", F.col("value").cast("string"))
+    parsed = parse_once(text, F.col("_text"), schemas.TRADE_MESSAGE, ("_text", *keep))
+    # The parser also reads quoted "NaN" and "Infinity" as numbers; text is no number here.
+    for name in ("price", "quantity"):
+        number = F.col(f"_message.{name}")
+        quoted = (F.isnan(number) | (F.abs(number) == float("inf"))) & F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+        parsed = parsed.withColumn("_message", F.when(quoted, F.col("_message").withField(name, F.lit(None).cast("double"))).otherwise(F.col("_message")))
+    return parsed.select("_message.*", *keep).select(
         *schemas.TRADE_MESSAGE_COLUMNS,
         epoch_millis_to_timestamp(F.col("event_time")).alias("event_ts"),
         *keep,
@@ -91,13 +102,14 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object.
+    """True when the text is one whole JSON object.
 
     Parsed with the same JSON reader options as the trade decoder, so that a
     message it reads (one carrying a bare ``NaN``, for instance) counts as an
     object; ``json_object_keys`` is stricter and would reject it.
     """
-    return F.from_json(text, "map<string,string>").isNotNull()
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.aggregate(parsed, F.lit(0), lambda n, x: n + F.when(x.isNull(), 2).otherwise(1)) == 1
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
@@ -115,17 +127,27 @@ def undecodable_records(records: DataFrame) -> DataFrame:
 def quarantine_records(records: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
     """Append the records whose value is not a JSON object to their own table.
 
-    The trade archive is not touched; returns the quarantine table as stored.
+    A record that the table already holds is not stored again, so a rerun changes
+    nothing. The trade archive is not touched; returns the table as stored.
     """
-    undecodable_records(records).write.mode("append").format(fmt).save(table)
+    found = undecodable_records(records)
+    if path_exists(records.sparkSession, table):
+        stored = records.sparkSession.read.format(fmt).load(table).select("partition", "offset")
+        found = found.join(stored, ["partition", "offset"], "left_anti").select(found.columns)
+    found.write.mode("append").format(fmt).save(table)
     return records.sparkSession.read.format(fmt).load(table)
 
 
+def _with_bare_numbers(message: Column) -> Column:
+    """Takes the quotes off NaN and infinity, which would make them text to a reader."""
+    return F.regexp_replace(message, '"(price|quantity|vwap|volume|price_[a-z_]+)":"(NaN|-?Infinity)"', '"$1":$2')
+
+
 def encode_trade_messages(trades: DataFrame) -> DataFrame:
     """One topic message per trade: key = symbol, value = JSON of the seven fields."""
     return trades.select(
         F.col("symbol").alias("key"),
-        F.to_json(F.struct(*schemas.TRADE_MESSAGE_COLUMNS)).alias("value"),
+        _with_bare_numbers(F.to_json(F.struct(*schemas.TRADE_MESSAGE_COLUMNS))).alias("value"),
     )
 
 
@@ -136,9 +158,11 @@ def encode_metric_messages(metrics: DataFrame) -> DataFrame:
     """
     return metrics.select(
         F.col("symbol").alias("key"),
-        F.to_json(
-            F.struct(*schemas.RAW_METRICS_COLUMNS),
-            {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+        _with_bare_numbers(
+            F.to_json(
+                F.struct(*schemas.RAW_METRICS_COLUMNS),
+                {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+            )
         ).alias("value"),
     )
 

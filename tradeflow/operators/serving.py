@@ -182,7 +182,6 @@ def spike_report(movers: DataFrame, threshold: float = 0.5) -> DataFrame:
     every run.
     """
     spikes = _alerts(movers, threshold).withColumn("_abs", F.abs(F.col("price_change_pct")))
-    count = spikes.count()
     pct, vwap = F.col("price_change_pct"), F.col("vwap")
     line = F.concat(
         F.when(pct > 0, F.lit("\U0001F4C8")).otherwise(F.lit("\U0001F4C9")),
@@ -198,7 +197,7 @@ def spike_report(movers: DataFrame, threshold: float = 0.5) -> DataFrame:
         "price_change_pct",
         "vwap",
         served_time_text(F.col("window_end")).alias("window_end"),
-        F.lit(count).cast("bigint").alias("alert_count"),
+        F.count("*").over(Window.partitionBy(F.lit(1))).alias("alert_count"),
         line.alias("line"),
     )
 
@@ -217,5 +216,5 @@ def log_spike_report(report: DataFrame, logger: logging.Logger | None = None) ->
         logger.info(row["line"])
         n += 1
     if n == 0:
-        logger.info("No significant price movement detected")
+        logger.info("No spikes: every symbol stayed within the threshold")
     return n

@@ -8,35 +8,22 @@ from pyspark.sql import functions as F
 # The pairs tracked when no subscription list is given, configured in lower case.
 DEFAULT_PAIRS = ["btcusdt", "ethusdt", "bnbusdt", "solusdt", "xrpusdt", "dogeusdt"]
 
-# A subscription list longer than this is joined instead of inlined as a literal list.
-MAX_INLINE_PAIRS = 1_000
-
 
 def tracked_symbols(pairs: DataFrame, column: str = "pair") -> DataFrame:
-    """Distinct tracked symbols: configured pairs trimmed and upper-cased."""
-    return (
-        pairs.select(F.upper(F.trim(F.col(column))).alias("symbol"))
-        .where(F.col("symbol").isNotNull())
-        .distinct()
-    )
+    """Distinct tracked symbols: configured pairs upper-cased, without the white space around them."""
+    trimmed = F.regexp_replace(F.col(column), "(?U)^\\s+|\\s+$", "")
+    return pairs.select(F.upper(trimmed).alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
 
 
 def select_symbols(trades: DataFrame, pairs: DataFrame | list[str] | None = None) -> DataFrame:
     """Keep the trades of tracked pairs; stored symbols are not altered.
 
     ``pairs`` is a subscription table (column ``pair``) or a list of pairs;
-    case and surrounding blanks of a configured pair do not matter. A short
-    list becomes an ``IN`` filter that reaches the parquet scan; a list longer
-    than ``MAX_INLINE_PAIRS`` becomes a semi join, which Spark broadcasts only
-    when its measured size allows.
+    case and surrounding white space of a configured pair do not matter. The
+    pairs are semi-joined, which Spark broadcasts when their size allows.
     """
-    if pairs is None:
-        pairs = DEFAULT_PAIRS
-    if isinstance(pairs, list):
-        wanted = sorted({p.strip().upper() for p in pairs if p is not None})
-        return trades.where(F.col("symbol").isin(wanted))
-    tracked = tracked_symbols(pairs)
-    head = tracked.limit(MAX_INLINE_PAIRS + 1).collect()
-    if len(head) <= MAX_INLINE_PAIRS:
-        return trades.where(F.col("symbol").isin(sorted(r.symbol for r in head)))
-    return trades.join(tracked, "symbol", "left_semi")
+    if not isinstance(pairs, DataFrame):
+        rows = [(p,) for p in (DEFAULT_PAIRS if pairs is None else pairs)]
+        pairs = trades.sparkSession.createDataFrame(rows, "pair string")
+    tracked = tracked_symbols(pairs).withColumnRenamed("symbol", "tracked_symbol")
+    return trades.join(tracked, F.col("symbol") == F.col("tracked_symbol"), "left_semi")

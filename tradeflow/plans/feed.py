@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.functions import epoch_millis_to_timestamp
-from tradeflow.operators.partitioning import spread
 from tradeflow.sources.feed import read_exchange_frames
 from tradeflow.sources.tables import read_table as scan
 from tradeflow.sources.tables import table_path
@@ -19,8 +18,8 @@ from tradeflow.streaming.sinks import TopicSink, publish_messages, read_publishe
 
 
 def exchange_frames(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored feed, spread over the cluster before its JSON is parsed."""
-    return spread(scan(spark, tables, "exchange_frames"))
+    """The stored feed."""
+    return scan(spark, tables, "exchange_frames")
 
 
 def tracked_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow import operators as ops
 from tradeflow.sources.tables import read_table as scan
 
+log = logging.getLogger(__name__)
+
 
 def raw_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return scan(spark, tables, "window_archive")
@@ -39,12 +43,15 @@ def list_symbols(spark: SparkSession, tables: str) -> DataFrame:
 
 def live_snapshot(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
     """The live push record: movers and alerts."""
-    return ops.live_snapshot(top_movers(spark, tables), threshold)
+    return ops.live_snapshot(ops.top_movers(clean_metrics(spark, tables), ordered=False), threshold)
 
 
 def spike_report(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
-    """The alert check's report rows."""
-    return ops.spike_report(top_movers(spark, tables), threshold)
+    """The alert check: logs a line for each price spike, or that there is none, and returns the report rows."""
+    movers = ops.top_movers(clean_metrics(spark, tables), ordered=False)
+    report = ops.spike_report(movers, threshold).persist()
+    ops.log_spike_report(report, log)
+    return report
 
 
 def encode_metric_messages(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tradeflow import schemas
 from tradeflow.sources.tables import read_table as scan
 from tradeflow.sources.tables import table_path
 from tradeflow.sources.topic import TopicSource, read_trade_stream as subscribe
-from tradeflow.storage import is_dir, new_work_dir
+from tradeflow.storage import is_dir, new_work_dir, staged
 from tradeflow.streaming.job import StreamJobConfig, run_stream_pipeline, start_archive_metrics, start_archive_trades
 from tradeflow.streaming.metrics import finalized_window_metrics as finalized
 from tradeflow.streaming.metrics import live_window_metrics as live
@@ -35,14 +35,12 @@ from tradeflow.streaming.sinks import (
 log = logging.getLogger(__name__)
 
 
-def topic_source(spark: SparkSession, tables: str, name: str = "trade_records", spread: bool = True) -> TopicSource:
-    """The stored topic table as a file topic source, read by as many tasks as
-    the session runs at once unless ``spread`` is off."""
+def topic_source(spark: SparkSession, tables: str, name: str = "trade_records") -> TopicSource:
+    """The stored topic table as a file topic source."""
     path = table_path(tables, name)
-    spread_to = spark.sparkContext.defaultParallelism if spread else None
     if is_dir(spark, path):
-        return TopicSource(format="files", path=path, min_partitions=spread_to)
-    return TopicSource(format="files", path=tables.rstrip("/"), glob=f"{name}.parquet", min_partitions=spread_to)
+        return TopicSource(format="files", path=path)
+    return TopicSource(format="files", path=tables.rstrip("/"), glob=f"{name}.parquet")
 
 
 def _decoded_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -53,7 +51,7 @@ def read_trade_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every topic record read once as a stream from the earliest offsets."""
     work = new_work_dir(spark, "topic-read")
     query = (
-        subscribe(spark, topic_source(spark, tables, spread=False), starting_offsets="earliest")
+        subscribe(spark, topic_source(spark, tables), starting_offsets="earliest")
         .writeStream.format("parquet")
         .option("path", f"{work}/records")
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -183,6 +181,6 @@ def stream_to_alerts(spark: SparkSession, tables: str, threshold: float = 0.5) -
     config = _job_config(spark, tables, new_work_dir(spark, "stream-alerts"))
     start_archive_metrics(spark, config).awaitTermination()
     raw = scan(spark, config.metrics_table, schema=schemas.RAW_METRICS)
-    movers = ops.top_movers(ops.clean_metrics(raw), 5)
+    movers = staged(ops.top_movers(ops.clean_metrics(raw), 5, ordered=False), "top-movers")
     ops.log_spike_report(ops.spike_report(movers, threshold), log)
     return ops.price_alerts(movers, threshold)

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.functions import utc_date
-from tradeflow.operators.partitioning import spread
 from tradeflow.sources.tables import read_table as scan
 from tradeflow.storage import new_work_dir, remove_own_dir
 
@@ -60,7 +59,7 @@ def dedupe_trade_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """One-minute windows sliding by 30 s over every raw trade."""
-    return ops.window_metrics(spread(raw_trades(spark, tables)))
+    return ops.window_metrics(raw_trades(spark, tables))
 
 
 def hourly_candles(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +84,7 @@ def symbol_heatmap(spark: SparkSession, tables: str, symbol: str | None = None)
 
 def latest_candles_per_symbol(spark: SparkSession, tables: str, limit: int = 24) -> DataFrame:
     """Every symbol's newest candles at once."""
-    return ops.latest_candles_per_symbol(hourly_candles(spark, tables), limit)
+    return ops.latest_candles_per_symbol(ops.hourly_candles(clean_trades(spark, tables), ordered=False), limit)
 
 
 def tracked_hourly_candles(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,4 +141,4 @@ def backfill_metrics(
 def backfill_metrics_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill a raw metrics table from the raw trades table; returns its rebuilt days."""
     target = new_work_dir(spark, "metrics-table")
-    return backfill_metrics(spark, spread(raw_trades(spark, tables)), target)
+    return backfill_metrics(spark, raw_trades(spark, tables), target)

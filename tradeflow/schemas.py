@@ -83,6 +83,21 @@ TRACKED_PAIRS = T.StructType(
     ]
 )
 
+# The marts, as the refresh writes them.
+MARTS = {
+    "hourly_candles": (
+        "symbol string, hour timestamp, trade_count bigint, volume double, turnover double, low double, high double, vwap double"
+    ),
+    "volume_heatmap": (
+        "symbol string, hour_of_day int, day_of_week int, trade_count bigint, volume double, avg_price double"
+    ),
+    "top_movers": (
+        "symbol string, vwap double, volume double, trade_count bigint, price_min double, price_max double, "
+        "price_range double, window_start timestamp, window_end timestamp, price_change_pct double, "
+        "abs_change_pct double, direction string"
+    ),
+}
+
 TRADE_MESSAGE_COLUMNS = TRADE_MESSAGE.fieldNames()
 RAW_TRADES_COLUMNS = RAW_TRADES.fieldNames()
 RAW_METRICS_COLUMNS = RAW_METRICS.fieldNames()

@@ -42,3 +42,8 @@ def read_table(
         schema = DECLARED[name]
     df = spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())
+
+
+def read_mart(spark: SparkSession, marts: str, name: str) -> DataFrame:
+    """One of the marts that ``refresh_marts`` wrote under the folder ``marts``."""
+    return spark.read.schema(schemas.MARTS[name]).parquet(f"{marts.rstrip('/')}/{name}")

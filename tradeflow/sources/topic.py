@@ -25,8 +25,7 @@ class TopicSource:
     ``min_partitions`` spreads the reading over at least that many tasks.
     Kafka splits large topic partitions by offset range (``minPartitions``),
     so a hot partition, such as the one every ``BTCUSDT`` message goes to, is
-    read and decoded by several tasks without a shuffle; a file topic is
-    round-robined instead.
+    read and decoded by several tasks without a shuffle.
     """
 
     format: str = "kafka"
@@ -49,7 +48,8 @@ def read_trade_stream(
     Kafka starts at ``starting_offsets`` ("latest" by default) and keeps going
     when offsets have aged out of retention (``failOnDataLoss=false``); a
     restart from a checkpoint resumes after the last processed offsets.
-    A file source replays every stored file, then picks up new ones.
+    A file source replays every stored file, then picks up new ones, so it takes
+    "earliest" only.
     """
     if source.format == "kafka":
         reader = (
@@ -65,6 +65,8 @@ def read_trade_stream(
             reader = reader.option(k, v)
         return reader.load().select(*schemas.TOPIC_RECORD_COLUMNS)
     if source.format == "files":
+        if starting_offsets != "earliest":
+            raise ValueError("a file topic is read from its earliest offsets only")
         reader = spark.readStream.schema(schemas.TOPIC_RECORD)
         if source.glob:
             reader = reader.option("pathGlobFilter", source.glob)
@@ -72,10 +74,7 @@ def read_trade_stream(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        records = reader.parquet(source.path).select(*schemas.TOPIC_RECORD_COLUMNS)
-        if source.min_partitions:
-            records = records.repartition(source.min_partitions)
-        return records
+        return reader.parquet(source.path).select(*schemas.TOPIC_RECORD_COLUMNS)
     raise ValueError(f"unknown topic source format {source.format!r}")
 
 

@@ -7,7 +7,6 @@ from tradeflow.streaming.job import (
     await_pipeline,
     run_stream_pipeline,
 )
-from tradeflow.streaming.late import late_trades_dropped
 from tradeflow.streaming.metrics import finalized_window_metrics, live_window_metrics
 from tradeflow.streaming.sinks import (
     TopicSink,

@@ -61,8 +61,17 @@ def archive_trades(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Append every decoded trade of a stream (late or invalid ones included) to
-    the raw trades table, once per micro-batch."""
-    return archive_stream(trades, table, checkpoint, every=every, available_now=available_now, name="archive_trades")
+    the raw trades table, once per micro-batch, partitioned by the UTC day of the event."""
+    return archive_stream(
+        trades.withColumn("event_date", utc_date(F.col("event_ts"))),
+        table,
+        checkpoint,
+        every=every,
+        available_now=available_now,
+        partition_by=("event_date",),
+        name="archive_trades",
+        keep=False,
+    )
 
 
 def archive_metrics(

@@ -15,7 +15,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +38,13 @@ def append_batch(
     run: str = "batch",
     partition_by: tuple[str, ...] = (),
     fmt: str = "parquet",
+    keep: bool = True,
 ) -> bool:
     """Append one micro-batch to ``table`` idempotently; True when rows were written.
 
+    ``keep`` holds the batch while it is tested for rows and written, so that an
+    aggregation runs once. Turn it off for rows that are merely read and mapped.
+
     An empty batch writes nothing (a missing table stays missing). A batch id
     already committed under ``run`` is skipped. A write that failed half way
     is redone in full, because the batch partition is overwritten.
@@ -49,7 +53,7 @@ def append_batch(
     marker = f"{table}/_batches/{run}/{int(batch_id)}"
     if path_exists(spark, marker):
         return False
-    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = df.persist(StorageLevel.MEMORY_AND_DISK) if keep else df
     try:
         if batch.isEmpty():
             return False
@@ -64,7 +68,8 @@ def append_batch(
         write_marker(spark, marker, batch_label(run, batch_id))
         return True
     finally:
-        batch.unpersist()
+        if keep:
+            batch.unpersist()
 
 
 def checkpoint_run_id(spark: SparkSession, checkpoint: str) -> str:
@@ -72,14 +77,16 @@ def checkpoint_run_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(read_small_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
-def batch_writer(table: str, checkpoint: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet"):
+def batch_writer(
+    table: str, checkpoint: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet", keep: bool = True
+):
     """A ``foreachBatch`` function appending each micro-batch with ``append_batch``."""
     state: dict[str, str] = {}
 
     def write(df: DataFrame, batch_id: int) -> None:
         if "run" not in state:
             state["run"] = checkpoint_run_id(df.sparkSession, checkpoint)
-        append_batch(df, batch_id, table, run=state["run"], partition_by=partition_by, fmt=fmt)
+        append_batch(df, batch_id, table, run=state["run"], partition_by=partition_by, fmt=fmt, keep=keep)
 
     return write
 
@@ -101,6 +108,7 @@ def archive_stream(
     partition_by: tuple[str, ...] = (),
     name: str | None = None,
     output_mode: str = "append",
+    keep: bool = True,
 ) -> StreamingQuery:
     """Write every micro-batch of ``stream`` to ``table`` through ``append_batch``.
 
@@ -108,7 +116,7 @@ def archive_stream(
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_writer(table, checkpoint, partition_by))
+        .foreachBatch(batch_writer(table, checkpoint, partition_by, keep=keep))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -132,7 +140,7 @@ class TopicSink:
     servers: str = "localhost:9092"
     topic: str = "market.metrics.v1"
     path: str | None = None
-    partitions: int = 12
+    partitions: int = 64
     options: dict = field(default_factory=dict)
 
 
@@ -187,48 +195,53 @@ def publish_batch(messages: DataFrame, sink: TopicSink, run: str = "batch", batc
             writer = writer.option(k, v)
         writer.save()
     elif sink.format == "files":
-        append_batch(as_topic_records(messages, sink, batch_id), batch_id, sink.path, run=run)
+        _append_to_topic(messages, sink, run, batch_id)
     else:
         raise ValueError(f"unknown topic sink format {sink.format!r}")
 
 
-def as_topic_records(messages: DataFrame, sink: TopicSink, batch_id: int) -> DataFrame:
+def as_topic_records(messages: DataFrame, sink: TopicSink, first_offset: int = 0) -> DataFrame:
     """Keyed messages as the records a topic would hold, for a file topic.
 
-    The partition comes from a hash of the key. Offsets increase with the
-    batch id and, within a batch and partition, with write order.
+    The partition comes from a hash of the key. Offsets start at ``first_offset``
+    and rise in write order; they are unique in the whole topic and have gaps,
+    so that no task has to number a whole partition.
     """
-    in_partition = Window.partitionBy("partition").orderBy("_seq")
-    return (
-        messages.select(
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(sink.topic).alias("topic"),
-            F.pmod(F.xxhash64("key"), F.lit(sink.partitions)).cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-        .withColumn(
-            "offset",
-            F.lit(int(batch_id) << 32) + F.row_number().over(in_partition) - 1,
-        )
-        .select(
-            "key",
-            "value",
-            "topic",
-            "partition",
-            "offset",
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
+    return messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(sink.topic).alias("topic"),
+        F.pmod(F.xxhash64("key"), F.lit(sink.partitions)).cast("int").alias("partition"),
+        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
 
 
+def _append_to_topic(messages: DataFrame, sink: TopicSink, run: str, batch_id: int) -> None:
+    """Appends a batch to a file topic, with offsets after the last ones written.
+
+    A small file in the topic's folder keeps the next free offset. It is brought
+    up to date after every delivery, repeated ones included, so a stop between
+    the two writes leaves no offset to be given twice.
+    """
+    spark, mark = messages.sparkSession, f"{sink.path}/_next_offset"
+    first = int(read_small_text(spark, mark)) if path_exists(spark, mark) else 0
+    append_batch(as_topic_records(messages, sink, first), batch_id, sink.path, run=run)
+    if path_exists(spark, f"{sink.path}/_batches/{run}/{int(batch_id)}"):
+        own = read_published(spark, sink).where(F.col(BATCH_COLUMN) == batch_label(run, batch_id))
+        last = own.agg(F.max("offset")).first()[0]
+        write_marker(spark, mark, str(max(first, last + 1)))
+
+
 def topic_writer(sink: TopicSink, checkpoint: str):
     """A ``foreachBatch`` function publishing each micro-batch to a file topic."""
-    write_table = batch_writer(sink.path, checkpoint)
+    state: dict[str, str] = {}
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_table(as_topic_records(df, sink, batch_id), batch_id)
+        if "run" not in state:
+            state["run"] = checkpoint_run_id(df.sparkSession, checkpoint)
+        _append_to_topic(df, sink, state["run"], batch_id)
 
     return write
 
