@@ -20,6 +20,8 @@ UNSETTLED = "[^\\u0000-\\u0557\\u0590-\\u088e\\u0890-\\u0c5b\\u0cdd-\\u208e\\u20
 #: Documents whose pieces fill the table of frequent ones, at most. The table only saves time.
 SAMPLE_ROWS = 20_000
 TABLE_SIZE = 50_000
+#: Rarer pieces in the sample are left to the workers' caches.
+LEAST_SEEN = 5
 CACHE_SIZE = 300_000
 
 
@@ -76,6 +78,7 @@ def frequent_pieces(docs: DataFrame, definition: str) -> dict[str, int]:
 
     sampled = docs.where(F.length("text") > 0).select("text").sample(share, 11)
     rows = sampled.mapInPandas(frequent, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    rows = rows.where(F.col("n") >= LEAST_SEEN)
     pieces = [r.piece for r in rows.orderBy(F.desc("n"), "piece").limit(TABLE_SIZE).collect()]
     return dict(zip(pieces, TokenCounter(definition, {}).lengths(pieces)))
 
