@@ -25,6 +25,7 @@ from tradeflow.operators.serving import (
     symbol_candles,
     symbol_heatmap,
 )
+from tradeflow.operators.signals import alert_backtest, trade_vwap_signals
 from tradeflow.operators.symbols import select_symbols, tracked_symbols
 from tradeflow.operators.windows import finalized_by_watermark, watermark_bound, window_metrics
 

@@ -84,16 +84,11 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
     Fields are taken by exact name; an absent, null or mistyped field is null
     while the others are kept. A value that is not a JSON object gives a row
-    of nulls. Numbers keep their written value (doubles, not floats).
+    of nulls. Numbers keep their written value (doubles, not floats); NaN and
+    infinity are read with quotes too, as the encoder writes them.
     ``keep`` names record columns to carry along after the trade columns.
     """
-    text = records.withColumn("_text", F.col("value").cast("string"))
-    parsed = parse_once(text, F.col("_text"), schemas.TRADE_MESSAGE, ("_text", *keep))
-    # The parser also reads quoted "NaN" and "Infinity" as numbers; text is no number here.
-    for name in ("price", "quantity"):
-        number = F.col(f"_message.{name}")
-        quoted = (F.isnan(number) | (F.abs(number) == float("inf"))) & F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
-        parsed = parsed.withColumn("_message", F.when(quoted, F.col("_message").withField(name, F.lit(None).cast("double"))).otherwise(F.col("_message")))
+    parsed = parse_once(records, F.col("value").cast("string"), schemas.TRADE_MESSAGE, keep)
     return parsed.select("_message.*", *keep).select(
         *schemas.TRADE_MESSAGE_COLUMNS,
         epoch_millis_to_timestamp(F.col("event_time")).alias("event_ts"),
@@ -138,16 +133,11 @@ def quarantine_records(records: DataFrame, table: str, fmt: str = "parquet") ->
     return records.sparkSession.read.format(fmt).load(table)
 
 
-def _with_bare_numbers(message: Column) -> Column:
-    """Takes the quotes off NaN and infinity, which would make them text to a reader."""
-    return F.regexp_replace(message, '"(price|quantity|vwap|volume|price_[a-z_]+)":"(NaN|-?Infinity)"', '"$1":$2')
-
-
 def encode_trade_messages(trades: DataFrame) -> DataFrame:
     """One topic message per trade: key = symbol, value = JSON of the seven fields."""
     return trades.select(
         F.col("symbol").alias("key"),
-        _with_bare_numbers(F.to_json(F.struct(*schemas.TRADE_MESSAGE_COLUMNS))).alias("value"),
+        F.to_json(F.struct(*schemas.TRADE_MESSAGE_COLUMNS)).alias("value"),
     )
 
 
@@ -158,11 +148,9 @@ def encode_metric_messages(metrics: DataFrame) -> DataFrame:
     """
     return metrics.select(
         F.col("symbol").alias("key"),
-        _with_bare_numbers(
-            F.to_json(
-                F.struct(*schemas.RAW_METRICS_COLUMNS),
-                {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-            )
+        F.to_json(
+            F.struct(*schemas.RAW_METRICS_COLUMNS),
+            {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
         ).alias("value"),
     )
 

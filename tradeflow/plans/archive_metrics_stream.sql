@@ -9,9 +9,13 @@ WITH r AS (
         CASE json_type(j, '$.symbol') WHEN 'VARCHAR' THEN json_extract_string(j, '$.symbol')
              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.symbol') AS VARCHAR) END AS symbol,
         CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price,
+             THEN CAST(json_extract(j, '$.price') AS DOUBLE)
+             WHEN json_extract_string(j, '$.price') IN ('NaN', 'Infinity', '-Infinity')
+             THEN CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
         CASE WHEN json_type(j, '$.quantity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.quantity') AS DOUBLE) END AS quantity,
+             THEN CAST(json_extract(j, '$.quantity') AS DOUBLE)
+             WHEN json_extract_string(j, '$.quantity') IN ('NaN', 'Infinity', '-Infinity')
+             THEN CAST(json_extract_string(j, '$.quantity') AS DOUBLE) END AS quantity,
         CASE WHEN json_type(j, '$.trade_time') IN ('BIGINT', 'UBIGINT')
              THEN CAST(json_extract(j, '$.trade_time') AS BIGINT) END AS trade_time,
         CASE WHEN json_type(j, '$.event_time') IN ('BIGINT', 'UBIGINT')

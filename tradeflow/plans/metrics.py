@@ -54,6 +54,11 @@ def spike_report(spark: SparkSession, tables: str, threshold: float = 0.5) -> Da
     return report
 
 
+def alert_backtest(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Every past price spike, to judge the alert threshold."""
+    return ops.alert_backtest(clean_metrics(spark, tables), threshold)
+
+
 def encode_metric_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Raw window metrics as topic messages."""
     return ops.encode_metric_messages(raw_metrics(spark, tables))

@@ -20,6 +20,7 @@ from tradeflow.sources.tables import read_table as scan
 from tradeflow.sources.tables import table_path
 from tradeflow.sources.topic import TopicSource, read_trade_stream as subscribe
 from tradeflow.storage import is_dir, new_work_dir, staged
+from tradeflow.streaming.candlesticks import keep_candlesticks, read_candlesticks
 from tradeflow.streaming.job import StreamJobConfig, run_stream_pipeline, start_archive_metrics, start_archive_trades
 from tradeflow.streaming.metrics import finalized_window_metrics as finalized
 from tradeflow.streaming.metrics import live_window_metrics as live
@@ -175,6 +176,14 @@ def trade_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return scan(spark, config.metrics_table, schema=schemas.RAW_METRICS)
 
 
+def candlestick_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored chart candles after the stream consumed the whole topic."""
+    work = new_work_dir(spark, "candlesticks")
+    trades = _decoded_stream(spark, topic_source(spark, tables))
+    keep_candlesticks(trades, f"{work}/candles", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return read_candlesticks(spark, f"{work}/candles")
+
+
 def stream_to_alerts(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
     """Archive finalized windows from the topic stream, rebuild the movers mart
     from that table and return the alerts the next check raises."""

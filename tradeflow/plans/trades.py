@@ -62,6 +62,11 @@ def window_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return ops.window_metrics(raw_trades(spark, tables))
 
 
+def trade_vwap_signals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cleaned trade judged against the VWAP of the latest window before it."""
+    return ops.trade_vwap_signals(clean_trades(spark, tables), window_metrics(spark, tables))
+
+
 def hourly_candles(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly candle mart over the cleaned trades."""
     return ops.hourly_candles(clean_trades(spark, tables))

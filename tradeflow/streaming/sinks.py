@@ -91,12 +91,13 @@ def batch_writer(
     return write
 
 
-def _trigger(writer, every: str | None, available_now: bool):
+def start_with_trigger(writer, every: str | None, available_now: bool) -> StreamingQuery:
+    """Starts a stream that drains its source once, or one that runs at an interval."""
     if available_now:
-        return writer.trigger(availableNow=True)
-    if every:
-        return writer.trigger(processingTime=every)
-    return writer
+        writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()
 
 
 def archive_stream(
@@ -121,7 +122,7 @@ def archive_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, every, available_now).start()
+    return start_with_trigger(writer, every, available_now)
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,7 @@ def publish_messages(
         raise ValueError(f"unknown topic sink format {sink.format!r}")
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, every, available_now).start()
+    return start_with_trigger(writer, every, available_now)
 
 
 def publish_batch(messages: DataFrame, sink: TopicSink, run: str = "batch", batch_id: int = 0) -> None:
@@ -278,7 +279,7 @@ def preview_metrics(
         writer = writer.queryName(name or "metrics_preview")
     elif name:
         writer = writer.queryName(name)
-    return _trigger(writer, every, available_now).start()
+    return start_with_trigger(writer, every, available_now)
 
 
 def preview_writer(table: str, checkpoint: str, rows: int = 20):
