@@ -21,9 +21,10 @@ def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str =
     over. The signal is BULLISH above it, BEARISH below and NEUTRAL at it. Trades
     without a symbol, an event time or a benchmark stay, with nulls.
 
-    Windows end on multiples of ``slide``, so all trades of a symbol between two
-    multiples share a benchmark. It is looked up once for each such slot, and
-    trades are joined by symbol and slot: a busy symbol is spread over its slots.
+    ``windows`` has one row per symbol and end, all on multiples of ``slide``, so
+    the trades of a symbol between two multiples share a benchmark. It is looked
+    up once for each such slot, and trades are joined by symbol and slot: a busy
+    symbol is spread over its slots.
     """
     step = duration_micros(slide)
     trades = clean_trades.select(
@@ -32,16 +33,18 @@ def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str =
     ended = windows.where(is_positive(F.col("vwap"))).select(
         "symbol",
         floor_div(F.unix_micros("window_end"), step).alias("_slot"),
-        F.struct("window_end", "vwap").alias("_window"),
+        "window_end",
+        "vwap",
     )
     slots = (
         ended.unionByName(trades.select("symbol", "_slot"), allowMissingColumns=True)
         .where("symbol is not null and _slot is not null")
         .groupBy("symbol", "_slot")
-        .agg(F.max("_window").alias("_window"))
+        .agg(F.max("window_end").alias("window_end"), F.max("vwap").alias("vwap"))
     )
     so_far = Window.partitionBy("symbol").orderBy("_slot")
-    benchmarks = slots.select("symbol", "_slot", F.last("_window", ignorenulls=True).over(so_far).alias("_window"))
+    window = F.when(F.col("vwap").isNotNull(), F.struct("window_end", "vwap"))
+    benchmarks = slots.select("symbol", "_slot", F.last(window, ignorenulls=True).over(so_far).alias("_window"))
     price, vwap = F.col("price"), F.col("_window.vwap")
     near = (price == vwap) | (F.abs(price - vwap) < vwap * NEUTRAL_SHARE)
     return trades.join(benchmarks, ["symbol", "_slot"], "left").select(
