@@ -11,6 +11,8 @@ this file with ``spark-submit tradeflow/__main__.py`` (package on the path):
     python -m tradeflow lookup candles --marts s3a://marts --symbol btcusdt
     python -m tradeflow ingest --frames s3a://feed/frames --pairs s3a://config/pairs \\
         --servers broker:9092 --checkpoint s3a://chk/producer
+    python -m tradeflow compact --archive s3a://raw/trades --into s3a://compacted/trades \\
+        --day-column event_date --days 2026-03-14 2026-03-15
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,7 @@ from tradeflow.plans import feed, metrics, refresh, streams, topic, trades
 from tradeflow.sources.feed import read_exchange_frames
 from tradeflow.sources.tables import read_mart, read_table
 from tradeflow.sources.topic import TopicSource
+from tradeflow.streaming.compaction import compact_days
 from tradeflow.streaming.job import StreamJobConfig, run_stream_pipeline
 from tradeflow.streaming.sinks import TopicSink
 
@@ -100,6 +104,12 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--topic", default="market.trades.v1")
     ingest.add_argument("--checkpoint", required=True)
 
+    compact = sub.add_parser("compact", help="merge the micro-batch files of closed days into a second table")
+    compact.add_argument("--archive", required=True, help="raw trades or raw metrics table")
+    compact.add_argument("--into", required=True)
+    compact.add_argument("--day-column", choices=["event_date", "window_date"], default="event_date")
+    compact.add_argument("--days", required=True, nargs="+", type=date.fromisoformat)
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = session()
@@ -142,6 +152,8 @@ def main(argv: list[str] | None = None) -> int:
         pairs = read_table(spark, args.pairs, schema=schemas.TRACKED_PAIRS)
         sink = TopicSink(format="kafka", servers=args.servers, topic=args.topic)
         feed.ingest_exchange_feed(frames, pairs, sink, args.checkpoint).awaitTermination()
+    elif args.command == "compact":
+        compact_days(spark, args.archive, args.into, args.day_column, args.days)
     return 0
 
 

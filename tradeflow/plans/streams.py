@@ -19,8 +19,9 @@ from tradeflow import schemas
 from tradeflow.sources.tables import read_table as scan
 from tradeflow.sources.tables import table_path
 from tradeflow.sources.topic import TopicSource, read_trade_stream as subscribe
-from tradeflow.storage import is_dir, new_work_dir, staged
+from tradeflow.storage import is_dir, new_work_dir, path_exists, staged
 from tradeflow.streaming.candlesticks import keep_candlesticks, read_candlesticks
+from tradeflow.streaming.compaction import closed_days, compact_days
 from tradeflow.streaming.job import StreamJobConfig, run_stream_pipeline, start_archive_metrics, start_archive_trades
 from tradeflow.streaming.metrics import finalized_window_metrics as finalized
 from tradeflow.streaming.metrics import live_window_metrics as live
@@ -124,6 +125,20 @@ def archive_trades_stream(spark: SparkSession, tables: str) -> DataFrame:
     return scan(spark, config.trades_table, schema=schemas.RAW_TRADES)
 
 
+def compacted_trade_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The closed days of the archived topic, merged from micro-batch files into a few files a day."""
+    config = _job_config(spark, tables, new_work_dir(spark, "trades-compaction"))
+    start_archive_trades(spark, config).awaitTermination()
+    if not path_exists(spark, config.trades_table):
+        return spark.createDataFrame([], schemas.RAW_TRADES)
+    days = closed_days(spark.read.parquet(config.trades_table), "event_date")
+    if not days:
+        return spark.createDataFrame([], schemas.RAW_TRADES)
+    compacted = f"{config.trades_table}-compacted"
+    compact_days(spark, config.trades_table, compacted, "event_date", days)
+    return scan(spark, compacted, schema=schemas.RAW_TRADES)
+
+
 def archive_metrics_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The raw metrics table after the archive stream consumed the whole topic."""
     config = _job_config(spark, tables, new_work_dir(spark, "metrics-archive"))

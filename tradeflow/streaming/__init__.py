@@ -1,6 +1,7 @@
 """Structured Streaming plans: watermarked window metrics, sinks and the live job."""
 
 from tradeflow.streaming.candlesticks import keep_candlesticks, read_candlesticks
+from tradeflow.streaming.compaction import closed_days, compact_days
 from tradeflow.streaming.job import (
     StreamJobConfig,
     archive_metrics,
