@@ -24,6 +24,15 @@ def test_links_around_the_text_are_left_out():
     assert main_text.main_text(f"<body>{links}<div>{ARTICLE}</div>{links}") == TEXT
 
 
+def test_boxes_inside_the_text_do_not_cut_it():
+    items = "".join(f"<li><a href='#{i}'>Part {i}</a></li>" for i in range(20))
+    learned = main_text.DEFAULT_WEIGHTS | {"word": 2.0, "tag": -0.2}
+    for box in (f"<aside><ul>{items}</ul></aside>", f"<div id='toc' role='navigation'><ul>{items}</ul></div>", "<div class='ad'><img></div>" * 40):
+        page = f"<article><p>Rivers start small.</p>{box}{ARTICLE}{box}<p>Ducks sleep now.</p></article>"
+        for weights in (main_text.DEFAULT_WEIGHTS, learned):
+            assert main_text.main_text(page, weights) == f"Rivers start small.\n{TEXT}\nDucks sleep now."
+
+
 def test_stored_pages_give_their_article(spark, tables):
     for folder in (tables, data_dir("odd")):
         pages = spark.read.parquet(f"{folder}/pages.parquet")

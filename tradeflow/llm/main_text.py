@@ -54,6 +54,7 @@ class Block:
 
     parts: list[str] = field(default_factory=list)
     counts: Counter = field(default_factory=Counter)
+    inside: Counter = field(default_factory=Counter)
     outside: Counter = field(default_factory=Counter)
 
     def text(self) -> str:
@@ -61,18 +62,22 @@ class Block:
 
 
 def blocks(page: str) -> Iterator[Block]:
-    """The page's blocks in order. ``counts`` has words and tags, ``outside`` those that no main region holds."""
+    """The page's blocks in order.
+
+    ``counts`` has the words and tags outside dropped elements. ``inside`` has
+    those of them that a main region holds, ``outside`` all others of the page.
+    """
     block, open_elements, at = Block(), [], 0
     dropped = main = links = False
 
+    def count(kind: str, n: int, dropped: bool) -> None:
+        (block.inside if main and not dropped else block.outside)[kind] += n
+        if not dropped:
+            block.counts[kind] += n
+
     def take(text: str) -> None:
         if text and not text.isspace():
-            kind = "link word" if links else "word"
-            n = len(text.split())
-            if not main or dropped:
-                block.outside[kind] += n
-            if not dropped:
-                block.counts[kind] += n
+            count("link word" if links else "word", len(text.split()), dropped)
         if text and not dropped:
             block.parts.append(text)
 
@@ -87,17 +92,19 @@ def blocks(page: str) -> Iterator[Block]:
             block = Block()
         elif name in SPACES:
             block.parts.append(" ")
-        block.counts[name] += 1
-        if not main or dropped:
-            block.outside[name] += 1
+        # A dropped element's own tags are dropped with it.
         if tag["end"]:
             places = [i for i, (other, *_) in enumerate(open_elements) if other == name]
+            count(name, 1, open_elements[places[-1]][1] if places else dropped)
             if places:
                 del open_elements[places[-1] :]
-        elif name not in WITHOUT_END:
+        elif name in WITHOUT_END:
+            count(name, 1, dropped)
+        else:
             _close_implied(open_elements, name)
             _, dropped, main, links = open_elements[-1] if open_elements else ("", False, False, False)
             dropped = dropped or _is_boilerplate(name, tag["attributes"], main)
+            count(name, 1, dropped)
             open_elements.append((name, dropped, main or name in MAIN, links or name == "a"))
         _, dropped, main, links = open_elements[-1] if open_elements else ("", False, False, False)
     take(page[at:])
@@ -152,19 +159,19 @@ def learn_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> dict
     share = min(1.0, max_pages / max(pages.count(), 1))
 
     def tally(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        every, outside = Counter(), Counter()
+        inside, outside = Counter(), Counter()
         for part in parts:
             for page in part["html"]:
                 for block in blocks(page):
+                    inside.update(block.inside)
                     outside.update(block.outside)
-                    every.update(block.counts)
         known = BLOCKS | SPACES | WITHOUT_END | {"a", "b", "i", "em", "strong", "span", "word", "link word"}
-        yield pd.DataFrame([(k, every[k], outside[k]) for k in known if every[k] or outside[k]], columns=["kind", "n", "outside"])
+        yield pd.DataFrame([(k, inside[k], outside[k]) for k in known if inside[k] or outside[k]], columns=["kind", "inside", "outside"])
 
-    rows = marked.sample(share, 5).mapInPandas(tally, "kind string, n long, outside long")
+    rows = marked.sample(share, 5).mapInPandas(tally, "kind string, inside long, outside long")
     weights = dict(DEFAULT_WEIGHTS)
-    for r in rows.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("outside").alias("outside")).collect():
-        odds = max(-2.0, min(2.0, log((max(r.n - r.outside, 0) + 1) / (r.outside + 1))))
+    for r in rows.groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect():
+        odds = max(-2.0, min(2.0, log((r.inside + 1) / (r.outside + 1))))
         weights[r.kind] = max(0.5, odds) if r.kind == "word" else odds if r.kind == "link word" else min(-0.05, 0.1 * odds)
     return weights
 
