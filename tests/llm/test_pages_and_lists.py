@@ -58,6 +58,13 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
         ("http://a.example/p", 21, "a.example"),
         ("http://nota.example/p", 8, None),
         ("http://b.example/", 8, None),
+        ("http://a.example/p|q{1}^", 8, "a.example"),
+        ("http://a.example/two words?q=a b", 8, "a.example"),
+        ("http://my_shop.a.example/p", 8, "a.example"),
+        ("http://me:pw@a.example:8080?x=//b.example", 8, "a.example"),
+        ("http://b.example/|?to=http://me@a.example/", 8, None),
+        ("//a.example", 8, "a.example"),
+        ("http:///p", 8, None),
         ("not a url", 8, None),
         (None, 8, None),
         ("http://a.example/p", None, None),

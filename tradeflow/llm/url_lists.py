@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host stands after ``//`` and a user name, before a port, path, query or fragment.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:@]*?)\s*(?:[:/\\?#]|$)"
+
+
 def host(url: Column | str) -> Column:
-    """The lower-case host of a URL without a final dot; null where there is none."""
-    return F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    """The lower-case host of a URL without a final dot; null where there is none.
+
+    Crawled URLs often break the URI syntax, so the rest of the URL isn't checked.
+    """
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
 
 
 def listing_periods(entries: DataFrame) -> DataFrame:
