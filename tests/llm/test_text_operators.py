@@ -77,6 +77,25 @@ def test_licenses(documents, odd_documents):
     ]
 
 
+def test_licenses_and_their_neighbours(documents):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": gnu.format("program", "", 2),
+        "GPL-3.0": gnu.format("program", "", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser ", 2.1),
+        "AGPL-3.0": gnu.format("program", "Affero ", 3),
+        "CC-BY-SA-3.0": "Licensed under CC BY-SA 3.0.",
+        "MIT OR Apache-2.0": "# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os",
+    }
+    full = {name: licenses.TEMPLATES[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "MIT", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1")}
+    wanted = [*texts, *full]
+    part = full["BSD-3-Clause"][:900]
+    rows = licenses.license_notices(documents(*enumerate([*texts.values(), *full.values(), part]))).collect()
+    assert [r.license for r in sorted(rows, key=lambda r: r.doc_id)] == [*wanted, "BSD-3-Clause"]
+    low = [(r.license, r.coverage) for r in rows if r.coverage <= 0.9]
+    assert len(low) == 1 and 0.4 < low[0][1] < 0.8
+
+
 def test_token_counts_equal_the_library(documents, odd_documents):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Hello  world's\n\n end ", "naïve café 123abc", "a<|endoftext|>b", "Ᲊ՘ \U0001f600‍", "漢字かな　交じり", "x" * 5000, "\x1c\x1f \x85"]
