@@ -44,6 +44,12 @@ def test_stored_pages_give_their_article(spark, tables):
     assert main_text.page_texts(pages.limit(0)).count() == 0
 
 
+def test_unmarked_pages_take_no_place_in_the_sample(spark):
+    pages = [(PAGE % f"<article>{ARTICLE}</article>",)] * 5 + [("<p>Plain</p>",)] * 2_000
+    pages = spark.createDataFrame(pages, "html string")
+    assert main_text.learn_weights(pages, 5) == main_text.learn_weights(pages) != main_text.DEFAULT_WEIGHTS
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2025, 1, n)
     entries = [("a.example", day(3), True), ("a.example", day(5), True), ("a.example", day(9), False), ("A.example", day(20), True)]

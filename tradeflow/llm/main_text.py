@@ -156,7 +156,7 @@ def learn_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> dict
     defaults hold.
     """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html")
-    share = min(1.0, max_pages / max(pages.count(), 1))
+    share = min(1.0, max_pages / max(marked.count(), 1))
 
     def tally(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()
