@@ -27,14 +27,16 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, *folders: str) -> DataFrame:
     """``df`` written once as a table in the shared folder, and read back.
 
+    ``folders`` names columns whose values get a folder each, so that a filter on them reads no other.
+
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     The table stays for as long as the caller's results may be read.
     """
     location = new_work_dir(df.sparkSession, label)
-    df.write.parquet(location)
+    df.write.partitionBy(*folders).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
