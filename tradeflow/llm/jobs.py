@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import (
     classifier,
+    clustering,
     decontamination,
+    filter_audit,
     licenses,
     main_text,
     mixing,
@@ -15,8 +17,9 @@ from tradeflow.llm import (
     sharding,
     simhash,
     token_counts,
+    token_files,
 )
-from tradeflow.storage import staged
+from tradeflow.storage import new_work_dir, staged
 
 SHARDS = 40
 
@@ -85,3 +88,20 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding with its cluster of 40 and how well the clusters fit."""
+    return clustering.clustered(_table(spark, tables, "embeddings"), clusters=40, rounds=5, seed=2, components=64)
+
+
+def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents written to token files, in order; returns where each one's ids stand and their checksum."""
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, tables, "documents"), token_counts.default_tokenizer_file("word_bpe_49k.json"), folder)
+    return token_files.read_token_files(spark, folder, token_files.ids_checksum, "ids_crc32")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.filter_audit(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
