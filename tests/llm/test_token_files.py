@@ -40,7 +40,7 @@ def test_any_stretch_of_a_file_can_be_read():
 
 
 @settings(derandomize=True, database=None, deadline=None, max_examples=300)
-@given(st.text(alphabet="aΣs'́é 　\t\n\x1c\xa0.,!5中<|endoftext|>ZİtT", max_size=40))
+@given(st.text(alphabet="aaΣs'\u0301é   \u3000\t\n\x1c\xa0.,!#5中<|endoftext|>ZİtTǅ한\u1112\u1161ʰª²", max_size=40))
 def test_words_encode_as_their_text(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 

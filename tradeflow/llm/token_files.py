@@ -21,6 +21,7 @@ The block index lets a reader decode any stretch of ids without the blocks befor
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -43,6 +44,8 @@ FOOTER = "<QQQQ"
 #: Words up to this length are remembered with their ids, this many at once.
 REMEMBERED_LENGTH = 40
 REMEMBERED_WORDS = 500_000
+#: Marks that often follow a word.
+MARKS = ".,;:!?#*"
 
 
 def packed_block(ids: np.ndarray) -> bytes:
@@ -119,22 +122,47 @@ class TokenFile:
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, equal to those of its library.
+    """Ids of texts under a BPE tokenizer that drops white space and ends words with ``</w>``.
 
-    Such a tokenizer never joins what a blank parts, so a text's ids are those of
-    its words. Words are remembered; their number and length are bounded.
+    They equal those of its library. Such a tokenizer never joins what a blank
+    parts, nor a letter and the marks after it. So a text's ids are those of its
+    words, which are remembered; their number and length are bounded.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters only, encoded as one text and parted where words end."""
+        ids = np.frombuffer(self._each([" ".join(words)])[0], "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            # Lower case makes some letters a letter and a mark, which end two words.
+            return self._each(words)
+        data = ids.tobytes()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        heads = [w.rstrip(MARKS) for w in words]
+        letters = list({h for h in heads if h.isalpha()})
+        known = dict(zip(letters, self._letters(letters)))
+        rest = {w if h not in known else w[len(h) :] for w, h in zip(words, heads)}
+        rest = [r for r in rest if r not in known]
+        known |= dict(zip(rest, self._each(rest)))
+        return [known[h] + known[w[len(h) :]] if h.isalpha() else known[w] for w, h in zip(words, heads)]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian 32-bit numbers."""
-        words = (text or "").split(" ")
+        words = (text or "").replace("\n", " ").split(" ")
         found = list(map(self.known.get, words))
         if None in found:
             new = list({w for w, ids in zip(words, found) if ids is None})
