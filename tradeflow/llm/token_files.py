@@ -43,7 +43,7 @@ HEADER = "<IBBHH"
 FOOTER = "<QQQQ"
 #: Words up to this length are remembered with their ids, this many at once.
 REMEMBERED_LENGTH = 40
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 #: Marks that often follow a word.
 MARKS = ".,;:!?#*"
 
@@ -151,14 +151,18 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[i:j] for i, j in zip([0, *ends], ends)]
 
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        heads = [w.rstrip(MARKS) for w in words]
-        letters = list({h for h in heads if h.isalpha()})
-        known = dict(zip(letters, self._letters(letters)))
-        rest = {w if h not in known else w[len(h) :] for w, h in zip(words, heads)}
-        rest = [r for r in rest if r not in known]
-        known |= dict(zip(rest, self._each(rest)))
-        return [known[h] + known[w[len(h) :]] if h.isalpha() else known[w] for w, h in zip(words, heads)]
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words, and of the words that they are without the marks after them."""
+        heads = [h if (h := w.rstrip(MARKS)).isalpha() else "" for w in words]
+        letters = list({h for h in heads if h and h not in self.known})
+        own = dict(zip(letters, self._letters(letters))) if letters else {}
+        tails = [w[len(h) :] for w, h in zip(words, heads)]
+        rest = list({t for t in tails if t not in self.known})
+        own |= dict(zip(rest, self._each(rest)))
+        for word, head, tail in zip(words, heads, tails):
+            if head and tail:
+                own[word] = (own.get(head) or self.known[head]) + (own.get(tail) or self.known[tail])
+        return own
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian 32-bit numbers."""
@@ -166,9 +170,9 @@ class WordEncoder:
         found = list(map(self.known.get, words))
         if None in found:
             new = list({w for w, ids in zip(words, found) if ids is None})
-            own = dict(zip(new, self._encoded(new)))
+            own = self._encoded(new)
             found = [own[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
+            if len(self.known) + len(own) > REMEMBERED_WORDS:
                 self.known = {"": b""}
             self.known.update((w, ids) for w, ids in own.items() if len(w) <= REMEMBERED_LENGTH)
         return b"".join(found)
