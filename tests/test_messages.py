@@ -18,6 +18,8 @@ GOOD = '{"symbol":"BTCUSDT","price":74000.12,"quantity":0.5,"trade_time":10,"eve
 
 # Junk and half-broken values, made up for the test.
 JUNK = ["", "ping", '{"symbol":"BTCUSDT","price":1', "<html><body>502</body></html>", '﻿{"symbol":"A"}', "[1,2]", "42", "null", '"text"']
+# Whole objects with something after them.
+JUNK += [GOOD + after for after in ("]", "] junk", " x", "," + GOOD, ',{"_end":1}]', ',{"_end":null}] ', "}", "//c")]
 
 
 def test_decode_keeps_written_values_and_stamps_event_time(spark):
@@ -136,3 +138,13 @@ def test_only_whole_objects_are_trades(spark, tmp_path):
     for _ in range(2):
         stored = ops.quarantine_records(records, table)
         assert sorted(r.offset for r in stored.collect()) == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_only_written_numbers_are_prices(spark):
+    frame = '{"data":{"s":"A","p":%s,"q":"1","T":1,"E":2,"m":true}}'
+    good = {'"1.5"': 1.5, "2": 2.0, '" 1e3 "': 1000.0, '"-.5"': -0.5, '"inf"': math.inf, '"7."': 7.0}
+    bad = ['"1.5d"', '"1.5f"', '"0x1p3"', '""', '"1,234.5"', '"n/a"', '"."', "null"]
+    frames = [(None, frame % p) for p in [*good, *bad]] + [(None, frame % '"1"' + "] junk")]
+    frames = spark.createDataFrame(frames, schemas.EXCHANGE_FRAME)
+    assert sorted(r.price for r in ops.normalize_exchange_trades(frames).collect()) == sorted(good.values())
+    assert ops.rejected_frames(frames).count() == len(bad) + 1

@@ -16,18 +16,37 @@ from tradeflow.functions import epoch_millis_to_timestamp, utc_iso_text
 from tradeflow.storage import path_exists
 
 
+#: Text that reads as a number. Casts alone would take ``1.5d`` too.
+NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
+
+def _with_end(text: Column) -> tuple[Column, Column]:
+    """``text`` as the first of two elements of a JSON array, and what the second holds.
+
+    The parser ignores whatever follows a complete value. With the second element
+    in its place, nothing stood between the text and the end. The element holds a
+    hash of the text, which no text can contain.
+    """
+    mark = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]")), mark
+
+
 def parse_once(df: DataFrame, text: Column, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """The JSON object in ``text`` as a struct ``_message``, parsed exactly once.
 
-    Null unless the text is one whole JSON object. It is parsed as the only
-    element of an array, because the parser ignores what follows an object that
-    stands alone. The result comes out of a generator: Catalyst cannot push
-    later filters on its fields beneath that and parse again for them.
+    Null unless the whole text is one JSON object. The result comes out of a
+    generator: Catalyst cannot push later filters on its fields beneath that and
+    parse again for them.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    rows = df.select(F.explode(F.array(parsed)).alias("_parsed"), *keep)
-    only = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
-    return rows.select(only.alias("_message"), *keep)
+    json, mark = _with_end(text)
+    elements = F.from_json(json, T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.LongType())])))
+    rows = df.select(F.inline(F.array(F.struct(elements.alias("_parsed"), mark.alias("_mark")))), *keep)
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["_end"] == F.col("_mark"))
+    return rows.select(F.when(whole, F.get("_parsed", F.lit(0))).alias("_message"), *keep)
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def _normalized_frame(frames: DataFrame) -> DataFrame:
@@ -35,8 +54,8 @@ def _normalized_frame(frames: DataFrame) -> DataFrame:
     return (
         parse_once(frames, F.col("frame"), schemas.EXCHANGE_ENVELOPE, keep=("received_at", "frame"))
         .withColumn("_d", F.col("_message.data"))
-        .withColumn("_price", F.expr("try_cast(_d.p AS DOUBLE)"))
-        .withColumn("_quantity", F.expr("try_cast(_d.q AS DOUBLE)"))
+        .withColumn("_price", _number(F.col("_d.p")))
+        .withColumn("_quantity", _number(F.col("_d.q")))
         .withColumn(
             "_keep",
             F.coalesce(
@@ -89,7 +108,7 @@ def decode_trade_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     ``keep`` names record columns to carry along after the trade columns.
     """
     parsed = parse_once(records, F.col("value").cast("string"), schemas.TRADE_MESSAGE, keep)
-    return parsed.select("_message.*", *keep).select(
+    return parsed.select(*(F.col(f"_message.{c}") for c in schemas.TRADE_MESSAGE_COLUMNS), *keep).select(
         *schemas.TRADE_MESSAGE_COLUMNS,
         epoch_millis_to_timestamp(F.col("event_time")).alias("event_ts"),
         *keep,
@@ -103,8 +122,13 @@ def is_json_object(text: Column) -> Column:
     message it reads (one carrying a bare ``NaN``, for instance) counts as an
     object; ``json_object_keys`` is stricter and would reject it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.aggregate(parsed, F.lit(0), lambda n, x: n + F.when(x.isNull(), 2).otherwise(1)) == 1
+    json, mark = _with_end(text)
+    parsed = F.array(F.from_json(json, "array<map<string,string>>"))
+
+    def whole(elements: Column) -> Column:
+        return (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (F.get(elements, F.lit(1))["_end"] == mark.cast("string"))
+
+    return F.exists(parsed, whole)
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
