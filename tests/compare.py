@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("trade_records", "trade_archive", "window_archive", "exchange_frames", "tracked_pairs", "events")
+TABLES = ("trade_records", "trade_arrivals", "trade_archive", "window_archive", "exchange_frames", "tracked_pairs", "events")
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

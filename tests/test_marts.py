@@ -218,3 +218,13 @@ def test_tied_vwap_rounds_up_on_any_partitioning(spark):
     clean = ops.clean_trades(trades(spark, rows))
     for n in (1, 2, 3, 5):
         assert ops.hourly_candles(clean.repartition(n)).first().vwap == 42.691563
+
+
+def test_bars_close_after_their_value(spark):
+    rows = [("A", 10.0, float(q), 60_000 * m, 0) for m, q in enumerate([6, 5, 1, 35, 2, 7, 1])] + [("A", 10.0, 1.0, None, 0), (None, 1.0, 1.0, 5, None)]
+    trades = spark.createDataFrame(rows, "symbol string, price double, quantity double, trade_time long, event_time long")
+    clean = ops.clean_trades(trades.withColumn("is_buyer_market_maker", F.lit(True)))
+    bars = ops.turnover_bars(clean, size=100.0).orderBy(F.col("symbol").desc_nulls_last(), "bar").collect()
+    assert [(r.symbol, r.bar, r.trade_count, r.turnover) for r in bars] == [("A", 0, 2, 110.0), ("A", 1, 2, 360.0), ("A", 4, 2, 90.0), ("A", 5, 1, 10.0), (None, 0, 1, 1.0)]
+    older = ops.turnover_bars(clean.where("traded_at < timestamp_millis(300000)"), size=100.0)
+    assert {(r.symbol, r.bar, r.volume) for r in older.where("bar < 4").collect()} == {(r.symbol, r.bar, r.volume) for r in bars if r.bar < 4}

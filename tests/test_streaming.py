@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.inputs import BASE_MS, late_trade_batches, topic_table, trade_message, write_batches
 from tradeflow import operators as ops
 from tradeflow import schemas
+from tradeflow.plans import streams
 from tradeflow.sources.tables import read_table
 from tradeflow.sources.topic import TopicSource
 from tradeflow.storage import new_work_dir, path_exists
@@ -96,18 +97,11 @@ def test_stream_job_matches_batch(spark, tmp_path):
     assert live.select("symbol", "window_start").distinct().count() == ops.window_metrics(trades).count()
 
 
-def test_preview_to_memory(spark, tmp_path):
-    from tradeflow.streaming import preview_metrics
-    from tradeflow.streaming.metrics import live_window_metrics
-    from tradeflow.sources.topic import read_trade_stream
-
-    folder = str(tmp_path / "topic")
-    write_batches(folder, late_trade_batches())
-    source = TopicSource(format="files", path=folder)
-    trades = ops.decode_trade_messages(read_trade_stream(spark, source, "earliest"))
-    query = preview_metrics(live_window_metrics(trades), sink="memory", name="preview_test", available_now=True)
-    query.awaitTermination()
-    assert spark.table("preview_test").count() == 10
+def test_preview_shows_the_newest_windows(spark, tables, capfd):
+    shown = streams.preview_metrics(spark, tables, rows=7).collect()
+    live = streams.live_window_metrics(spark, tables).orderBy(F.col("window_start").desc(), F.col("symbol").asc_nulls_first())
+    assert {(r.window_start, r.symbol) for r in shown} == {(r.window_start, r.symbol) for r in live.limit(7).collect()}
+    assert "window_start" in capfd.readouterr().out
 
 
 def test_publish_batch_and_read_topic_back(spark, tables):

@@ -26,7 +26,7 @@ from pyspark.sql import SparkSession
 
 from tradeflow import operators as ops
 from tradeflow import schemas
-from tradeflow.plans import feed, metrics, refresh, streams, topic, trades
+from tradeflow.plans import feed, metrics, refresh, replays, streams, topic, trades
 from tradeflow.sources.feed import read_exchange_frames
 from tradeflow.sources.tables import read_mart, read_table
 from tradeflow.sources.topic import TopicSource
@@ -36,14 +36,15 @@ from tradeflow.streaming.sinks import TopicSink
 
 # What can be looked up: the mart, and how its rows are found.
 LOOKUPS = {
-    "alerts": ("top_movers", lambda mart, args: ops.price_alerts(mart)),
+    "alerts": ("top_movers", lambda mart, args: ops.price_alerts(mart, args.threshold)),
     "candles": ("hourly_candles", lambda mart, args: ops.symbol_candles(mart, args.symbol, args.rows)),
     "heatmap": ("volume_heatmap", lambda mart, args: ops.symbol_heatmap(mart, args.symbol)),
     "movers": ("top_movers", lambda mart, args: ops.rank_movers(mart, args.rows)),
+    "snapshot": ("top_movers", lambda mart, args: ops.live_snapshot(mart, args.threshold)),
     "symbols": ("top_movers", lambda mart, args: ops.list_symbols(mart)),
 }
 
-JOB_MODULES = (trades, metrics, topic, feed, streams, refresh)
+JOB_MODULES = (trades, metrics, topic, feed, streams, refresh, replays)
 
 
 def find_job(name: str):
@@ -96,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     lookup.add_argument("--marts", required=True)
     lookup.add_argument("--symbol", default="btcusdt")
     lookup.add_argument("--rows", type=int, default=24)
+    lookup.add_argument("--threshold", type=float, default=0.5, help="percentage above which a change is an alert")
 
     ingest = sub.add_parser("ingest", help="publish the trades of tracked pairs from a stream of exchange frames")
     ingest.add_argument("--frames", required=True, help="folder that exchange frames arrive in")

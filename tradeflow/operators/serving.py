@@ -192,13 +192,20 @@ def spike_report(movers: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.lit("% | VWAP: "),
         F.format_string("%.4f", round_half_away(vwap, 4)),
     )
-    return spikes.orderBy(*_by_change("_abs")).select(
+    report = spikes.select(
         "symbol",
         "price_change_pct",
         "vwap",
         served_time_text(F.col("window_end")).alias("window_end"),
-        F.count("*").over(Window.partitionBy(F.lit(1))).alias("alert_count"),
         line.alias("line"),
+        F.lit(True).alias("_all"),
+    )
+    count = _alerts(movers, threshold).agg(F.count("*").alias("alert_count")).withColumn("_all", F.lit(True))
+    # The sort comes last: a later exchange would lose the order.
+    return (
+        report.join(F.broadcast(count), "_all")
+        .select("symbol", "price_change_pct", "vwap", "window_end", "alert_count", "line")
+        .orderBy(F.abs("price_change_pct").desc(), "symbol")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeflow.functions import is_positive, ratio, round_half_away
@@ -58,25 +58,35 @@ def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str =
     )
 
 
-def alert_backtest(clean_metrics: DataFrame, threshold: float = 0.5, lookback: int = 5) -> DataFrame:
-    """Every price spike that the alert check would have reported, had it run after each window.
+def windows_in_order(clean_metrics: DataFrame, lookback: int) -> tuple[DataFrame, WindowSpec]:
+    """One row per symbol and window with its ``change`` over ``lookback`` windows, and the symbol's order of windows.
 
-    Each window is judged as if it were its symbol's newest: its close against
-    the open of the window ``lookback - 1`` places before. A spike is a run of
-    successive windows that alert in one direction. Copies and revisions of a
-    window count once: the row with the most trades stands, then the highest
-    open and close. A symbol has at most one window per slide, which bounds
-    what is put in order together.
+    The change goes from ``base``, the open of the window ``lookback - 1`` places
+    before, to the ``close``. Copies and revisions of a window count once: the row
+    with the most trades stands, then the highest open and close. A symbol has at
+    most one window per slide, which bounds what is put in order together.
     """
     revision = F.max(F.struct("trade_count", "price_open", "price_close")).alias("_w")
     windows = clean_metrics.where("symbol is not null").groupBy("symbol", "window_end").agg(revision)
     in_order = Window.partitionBy("symbol").orderBy("window_end")
-    base = F.lag("_w.price_open", lookback - 1).over(in_order)
-    change = round_half_away(ratio(F.col("_w.price_close") - base, base) * 100, 4)
-    alerting = (F.abs("_change") > threshold) & ~F.isnan("_change")
-    judged = windows.withColumn("_change", change).withColumn(
-        "direction", F.when(alerting, F.when(F.col("_change") > 0, "UP").otherwise("DOWN"))
+    base, close = F.col("base"), F.col("close")
+    based = windows.select(
+        "symbol", "window_end", F.col("_w.price_close").alias("close"), F.lag("_w.price_open", lookback - 1).over(in_order).alias("base")
     )
+    return based.withColumn("change", round_half_away(ratio(close - base, base) * 100, 4)), in_order
+
+
+def alert_backtest(clean_metrics: DataFrame, threshold: float = 0.5, lookback: int = 5) -> DataFrame:
+    """Every price spike that the alert check would have reported, had it run after each window.
+
+    Each window is judged as if it were its symbol's newest: its close against
+    the open of the window ``lookback - 1`` places before. A spike is a run of
+    successive windows that alert in one direction.
+    """
+    windows, in_order = windows_in_order(clean_metrics, lookback)
+    change = F.col("change")
+    alerting = (F.abs(change) > threshold) & ~F.isnan(change)
+    judged = windows.withColumn("direction", F.when(alerting, F.when(change > 0, "UP").otherwise("DOWN")))
     turned = ~F.col("direction").eqNullSafe(F.lag("direction").over(in_order))
     return (
         judged.withColumn("_turned", turned.cast("int"))
@@ -87,7 +97,31 @@ def alert_backtest(clean_metrics: DataFrame, threshold: float = 0.5, lookback: i
             F.min("window_end").alias("first_window_end"),
             F.max("window_end").alias("last_window_end"),
             F.count("*").alias("alert_count"),
-            F.max_by("_change", F.abs("_change")).alias("peak_change_pct"),
+            F.max_by("change", F.abs("change")).alias("peak_change_pct"),
         )
         .drop("_run")
     )
+
+
+def movers_history(clean_metrics: DataFrame, lookback: int = 5, every: str = "5 minutes") -> DataFrame:
+    """Every version of the movers mart's rows, with the refreshes at which it held.
+
+    The mart is refreshed at multiples of ``every``. A refresh sees the windows that
+    have ended by then, so a window is a version if it is its symbol's last one before a
+    refresh. ``valid_from`` is that refresh, ``valid_to`` the one that replaced the
+    version, null while it holds. Symbols appear with their ``lookback``-th window.
+    """
+    windows, in_order = windows_in_order(clean_metrics, lookback)
+    step = duration_micros(every)
+    refresh = (floor_div(F.unix_micros("window_end") - 1, step) + 1) * step
+    base, close = F.col("base"), F.col("close")
+    seen = windows.withColumn("place", F.row_number().over(in_order)).withColumn("refresh", refresh)
+    versions = seen.withColumn("next_refresh", F.lead("refresh").over(in_order))
+    return versions.where((F.col("place") >= lookback) & ~F.col("refresh").eqNullSafe(F.col("next_refresh"))).select(
+        "symbol",
+        F.timestamp_micros("refresh").alias("valid_from"),
+        F.timestamp_micros("next_refresh").alias("valid_to"),
+        "window_end",
+        F.col("change").alias("price_change_pct"),
+        F.when(close > base, "UP").when(close < base, "DOWN").otherwise("FLAT").alias("direction"),
+    )

@@ -122,3 +122,18 @@ def finalized_by_watermark(metrics: DataFrame, trades: DataFrame, delay: str = "
     if bound is None:
         return metrics.where(F.lit(False))
     return metrics.where(F.unix_micros("window_end") <= F.lit(bound))
+
+
+def late_trades(windows: DataFrame, final_windows: DataFrame) -> DataFrame:
+    """Trades that a window stream left out as too late, per symbol and window.
+
+    ``windows`` has the metrics of all trades for the windows that are closed, and
+    ``final_windows`` what the stream made of them. A window that only late trades
+    fall in is missing from the stream. Windows without a loss are not listed.
+    """
+    keys = ["symbol", "window_start", "window_end"]
+    every = windows.select(*keys, F.col("trade_count").alias("n"), F.lit(0).cast("long").alias("kept"))
+    final = final_windows.select(*keys, F.lit(0).cast("long").alias("n"), F.col("trade_count").alias("kept"))
+    counts = every.unionByName(final).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("kept").alias("kept_trades"))
+    dropped = counts.select(*keys, (F.col("n") - F.col("kept_trades")).alias("dropped_trades"), "kept_trades")
+    return dropped.where("dropped_trades > 0")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow import operators as ops
 from tradeflow.sources.tables import read_table as scan
+from tradeflow.storage import new_work_dir, staged
+from tradeflow.streaming.history import read_movers_history, update_movers_history
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +50,8 @@ def live_snapshot(spark: SparkSession, tables: str, threshold: float = 0.5) -> D
 
 def spike_report(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
     """The alert check: logs a line for each price spike, or that there is none, and returns the report rows."""
-    movers = ops.top_movers(clean_metrics(spark, tables), ordered=False)
-    report = ops.spike_report(movers, threshold).persist()
+    movers = staged(ops.top_movers(clean_metrics(spark, tables), ordered=False), "top-movers")
+    report = ops.spike_report(movers, threshold)
     ops.log_spike_report(report, log)
     return report
 
@@ -59,6 +61,13 @@ def alert_backtest(spark: SparkSession, tables: str, threshold: float = 0.5) ->
     return ops.alert_backtest(clean_metrics(spark, tables), threshold)
 
 
+def movers_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every past version of the movers mart, as its history table holds them."""
+    table = new_work_dir(spark, "movers-history")
+    update_movers_history(clean_metrics(spark, tables), table)
+    return read_movers_history(spark, table)
+
+
 def encode_metric_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Raw window metrics as topic messages."""
     return ops.encode_metric_messages(raw_metrics(spark, tables))

@@ -29,10 +29,10 @@ from tradeflow.streaming.sinks import (
     BATCH_COLUMN,
     TopicSink,
     archive_stream,
-    preview_writer,
     publish_messages,
     read_published,
 )
+from tradeflow.streaming.sinks import preview_metrics as preview
 
 log = logging.getLogger(__name__)
 
@@ -173,14 +173,9 @@ def preview_metrics(spark: SparkSession, tables: str, rows: int = 20) -> DataFra
     """Live revisions as the console preview shows them: up to 20 per trigger."""
     work = new_work_dir(spark, "preview")
     metrics = live(_decoded_stream(spark, topic_source(spark, tables)))
-    query = (
-        metrics.writeStream.outputMode("update")
-        .foreachBatch(preview_writer(f"{work}/shown", f"{work}/checkpoint", rows))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    preview(metrics, rows, table=f"{work}/shown", checkpoint=f"{work}/checkpoint", available_now=True).awaitTermination()
+    if not path_exists(spark, f"{work}/shown"):
+        return spark.createDataFrame([], schemas.RAW_METRICS)
     return scan(spark, f"{work}/shown", schema=schemas.RAW_METRICS)
 
 

@@ -67,6 +67,11 @@ def trade_vwap_signals(spark: SparkSession, tables: str) -> DataFrame:
     return ops.trade_vwap_signals(clean_trades(spark, tables), window_metrics(spark, tables))
 
 
+def turnover_bars(spark: SparkSession, tables: str, size: float = 100_000.0) -> DataFrame:
+    """Candles that close after a fixed traded value."""
+    return ops.turnover_bars(clean_trades(spark, tables), size)
+
+
 def hourly_candles(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly candle mart over the cleaned trades."""
     return ops.hourly_candles(clean_trades(spark, tables))

@@ -60,6 +60,9 @@ EXCHANGE_FRAME = T.StructType(
     ]
 )
 
+# Topic records with the delivery in which a stream got them.
+DELIVERED_RECORD = T.StructType([*TOPIC_RECORD.fields, T.StructField("delivery", T.LongType())])
+
 # Payload of an exchange trade frame. Only the keys that are read are declared:
 # the feed also sends "e" (event type), which differs from "E" only by case.
 # Price and quantity are read as text so that quoted and bare numbers both parse.

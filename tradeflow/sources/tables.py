@@ -12,6 +12,7 @@ DECLARED = {
     "trade_archive": schemas.RAW_TRADES,
     "window_archive": schemas.RAW_METRICS,
     "trade_records": schemas.TOPIC_RECORD,
+    "trade_arrivals": schemas.DELIVERED_RECORD,
     "exchange_frames": schemas.EXCHANGE_FRAME,
     "tracked_pairs": schemas.TRACKED_PAIRS,
 }

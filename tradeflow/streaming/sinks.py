@@ -257,49 +257,31 @@ def preview_metrics(
     rows: int = 20,
     every: str = "15 seconds",
     checkpoint: str | None = None,
-    sink: str = "console",
+    table: str | None = None,
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Print live metric revisions, ``rows`` per trigger, untruncated.
+    """Prints up to ``rows`` live metric revisions per trigger, untruncated.
 
-    ``sink="memory"`` keeps them in a query-named table instead (for inspection
-    in a notebook). The checkpoint goes under the shared checkpoint folder.
+    The newest windows come first, then symbols in order. ``table`` keeps the printed
+    rows for later inspection. The checkpoint goes under the shared checkpoint folder.
     """
-    spark = metrics.sparkSession
-    checkpoint = checkpoint or new_work_dir(spark, "preview-checkpoint")
-    writer = (
-        metrics.writeStream.outputMode("update")
-        .format(sink)
-        .option("truncate", "false")
-        .option("numRows", rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    if sink == "memory":
-        writer = writer.queryName(name or "metrics_preview")
-    elif name:
-        writer = writer.queryName(name)
-    return start_with_trigger(writer, every, available_now)
-
-
-def preview_writer(table: str, checkpoint: str, rows: int = 20):
-    """A ``foreachBatch`` preview: print up to ``rows`` revisions per trigger,
-    untruncated, and keep the printed rows in ``table`` for later inspection.
+    checkpoint = checkpoint or new_work_dir(metrics.sparkSession, "preview-checkpoint")
+    keep = batch_writer(table, checkpoint) if table else None
 
-    Rows are the newest windows first, then by symbol; showing a bounded
-    sample of each trigger is the purpose of a preview.
-    """
-    write_table = batch_writer(table, checkpoint)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        shown = df.orderBy(F.col("window_start").desc(), F.col("symbol").asc_nulls_first()).limit(rows)
-        shown = shown.persist(StorageLevel.MEMORY_AND_DISK)
+    def show(revised: DataFrame, batch_id: int) -> None:
+        newest = revised.orderBy(F.col("window_start").desc(), F.col("symbol").asc_nulls_first()).limit(rows)
+        newest = newest.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if shown.isEmpty():
+            if newest.isEmpty():
                 return
-            shown.show(rows, truncate=False)
-            write_table(shown, batch_id)
+            newest.show(rows, truncate=False)
+            if keep:
+                keep(newest, batch_id)
         finally:
-            shown.unpersist()
+            newest.unpersist()
 
-    return write
+    writer = metrics.writeStream.outputMode("update").foreachBatch(show).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return start_with_trigger(writer, every, available_now)
