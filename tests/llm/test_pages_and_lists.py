@@ -1,5 +1,10 @@
+import html
+import re
+import time
 from datetime import datetime
 
+import pytest
+
 from tests.conftest import data_dir
 from tradeflow.llm import main_text, url_lists
 
@@ -33,11 +38,52 @@ def test_boxes_inside_the_text_do_not_cut_it():
             assert main_text.main_text(page, weights) == f"Rivers start small.\n{TEXT}\nDucks sleep now."
 
 
+def article_of(page):
+    """The text of a simple page's article, with a line for each heading and paragraph."""
+    found = re.search("<article>(.*?)</article>", page or "", re.S)
+    lines = re.split("</?(?:h1|h2|p|ul|ol|li|blockquote|div|table|tr|pre)[^>]*>", re.sub("<br/?>", " ", found[1]) if found else "")
+    lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", line)).split()) for line in lines]
+    return "\n".join(line for line in lines if line)
+
+
+LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Lake {i}</a></li>" for i in range(40)) + "</ul>"
+
+
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "content-sidebar-wrap", "elementor-widget", "site-content no-ads", "sidebar", "form"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_of_the_text_do_not_lose_it(wrapper, tag):
+    if (wrapper, tag) == ("sidebar", "div"):
+        pytest.skip("nothing but its name tells what this element holds")
+    body = f"<form><{tag}>{ARTICLE}</{tag}></form>" if wrapper == "form" else f"<div class='{wrapper}'><{tag}>{ARTICLE}</{tag}></div>"
+    assert main_text.main_text(PAGE.replace("We use cookies to serve you better every day.", "Cookies!") % body) == TEXT
+
+
+def test_lists_and_tables_in_a_marked_region_stay():
+    lakes = "\n".join(f"Lake {i}" for i in range(40))
+    assert main_text.main_text(PAGE % f"<article><p>Some lakes:</p>{LINKS}{ARTICLE}</article>") == f"Some lakes:\n{lakes}\n{TEXT}"
+    table = "<table>" + "<tr><td>1</td><td>2</td></tr>" * 30 + "</table>"
+    assert main_text.main_text(PAGE % f"<main><p>Depths</p>{table}{ARTICLE}</main>") == "Depths\n" + "1 2\n" * 30 + TEXT
+
+
+def test_long_comments_are_no_main_text():
+    comments = "<p>I think that ducks are nice birds.</p>" * 50
+    for name in ("comments", "comment-list", "post-comments open"):
+        assert main_text.main_text(f"<div>{ARTICLE}</div><div class='{name}'>{comments}</div>") == TEXT
+
+
+@pytest.mark.parametrize("start, end", [("<div>", "</div>"), ("<b>", ""), ("<b>", "</i>"), ("<p><b>", ""), ("<li>", "")])
+def test_deeply_nested_pages_take_linear_time(start, end):
+    began = time.process_time()
+    main_text.main_text(start * 50_000 + ARTICLE + end * 50_000 + "<p>x</p>" * 1_000)
+    assert time.process_time() - began < 10
+
+
 def test_stored_pages_give_their_article(spark, tables):
     for folder in (tables, data_dir("odd")):
         pages = spark.read.parquet(f"{folder}/pages.parquet")
         rows = main_text.page_texts(pages).collect()
         assert len(rows) == pages.count() and all(r.n_chars == len(r.text) for r in rows)
+        assert {(r.page_id, r.text) for r in rows} == {(r.page_id, article_of(r.html)) for r in pages.collect()}
     weights = main_text.learn_weights(pages)
     assert weights["word"] > 0 > weights["link word"] and all(v < 0 for k, v in weights.items() if k != "word")
     assert main_text.learn_weights(pages.limit(0)) == main_text.DEFAULT_WEIGHTS

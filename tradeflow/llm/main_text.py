@@ -1,7 +1,8 @@
 """Main text of web pages: the contiguous region with the highest score.
 
 Words score positive and tags negative, by weights learned from pages that mark
-their main region themselves. One linear scan finds the best region.
+their main region themselves. One linear scan finds the best region. Where a page marks
+its main region, everything in it that is not boilerplate belongs to the text.
 """
 
 from __future__ import annotations
@@ -28,14 +29,20 @@ BLOCKS = set(
 SPACES = {"br", "td", "th"}
 WITHOUT_END = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text; a header does if it belongs to the main region.
-BOILERPLATE = {"aside", "dialog", "footer", "form", "head", "menu", "nav"}
+BOILERPLATE = {"aside", "dialog", "footer", "head", "menu", "nav"}
 BOILERPLATE_ROLES = {"banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
-#: Words in the class or id of elements that hold no main text.
+#: Classes and ids of elements that hold no main text.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts of longer names, as in ``comment-list``, that say as much as the whole name.
+COMMENT_NAMES = {"comment", "comments", "disqus"}
+#: Parts that say nothing: page builders wrap every paragraph in some kind of widget.
+VAGUE_NAMES = {"widget"}
+#: A name that starts like this describes what is around or beside the text, as ``has-sidebar``.
+DESCRIPTIONS = {"has", "is", "no", "not", "with", "without"}
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -48,99 +55,184 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 DEFAULT_WEIGHTS = {"word": 1.0, "link word": -0.5, "tag": -0.5}
 
 
+@dataclass
+class Element:
+    """An element of a page, with the plain words in it and whether it holds a marked main region."""
+
+    name: str
+    attributes: str = ""
+    parent: int = -1
+    words: int = 0
+    holds_main: bool = False
+    dropped: bool = False
+    in_main: bool = False
+    in_link: bool = False
+
+
 @dataclass
 class Block:
     """A stretch of text between block-level tags, with the tags that come before its end."""
 
     parts: list[str] = field(default_factory=list)
-    counts: Counter = field(default_factory=Counter)
     inside: Counter = field(default_factory=Counter)
     outside: Counter = field(default_factory=Counter)
+    dropped: Counter = field(default_factory=Counter)
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The page's blocks in order.
+class Page:
+    """A page's elements, and its text and tags in order, each with the element it stands in."""
 
-    ``counts`` has the words and tags outside dropped elements. ``inside`` has
-    those of them that a main region holds, ``outside`` all others of the page.
-    """
-    block, open_elements, at = Block(), [], 0
-    dropped = main = links = False
-
-    def count(kind: str, n: int, dropped: bool) -> None:
-        (block.inside if main and not dropped else block.outside)[kind] += n
-        if not dropped:
-            block.counts[kind] += n
-
-    def take(text: str) -> None:
-        if text and not text.isspace():
-            count("link word" if links else "word", len(text.split()), dropped)
-        if text and not dropped:
-            block.parts.append(text)
-
-    for tag in TAG.finditer(page):
-        take(page[at : tag.start()])
-        at = tag.end()
-        name = (tag["name"] or "").lower()
-        if not name:
-            continue
-        if name in BLOCKS:
-            yield block
-            block = Block()
-        elif name in SPACES:
-            block.parts.append(" ")
-        # A dropped element's own tags are dropped with it.
-        if tag["end"]:
-            places = [i for i, (other, *_) in enumerate(open_elements) if other == name]
-            count(name, 1, open_elements[places[-1]][1] if places else dropped)
+    def __init__(self, page: str):
+        self.elements = [Element("")]
+        self.content: list[tuple[int, str, bool]] = []
+        self._open, self._blocks, self._by_name = [0], [], {}
+        at = 0
+        for tag in TAG.finditer(page):
+            self._take(page[at : tag.start()])
+            at = tag.end()
+            if tag["name"]:
+                self._tag(tag["name"].lower(), bool(tag["end"]), tag["attributes"])
+        self._take(page[at:])
+        self._judge()
+
+    def _take(self, text: str) -> None:
+        if text:
+            self.content.append((self._open[-1], text, False))
+            self.elements[self._open[-1]].words += len(text.split())
+
+    def _tag(self, name: str, end: bool, attributes: str) -> None:
+        if end:
+            places = self._by_name.get(name)
+            self.content.append((places[-1] if places else self._open[-1], name, True))
             if places:
-                del open_elements[places[-1] :]
+                self._close(places[-1])
         elif name in WITHOUT_END:
-            count(name, 1, dropped)
+            self.content.append((self._open[-1], name, True))
         else:
-            _close_implied(open_elements, name)
-            _, dropped, main, links = open_elements[-1] if open_elements else ("", False, False, False)
-            dropped = dropped or _is_boilerplate(name, tag["attributes"], main)
-            count(name, 1, dropped)
-            open_elements.append((name, dropped, main or name in MAIN, links or name == "a"))
-        _, dropped, main, links = open_elements[-1] if open_elements else ("", False, False, False)
-    take(page[at:])
-    yield block
-
-
-def _close_implied(open_elements: list[tuple], name: str) -> None:
-    """A paragraph ends where the next block begins, and a list item where the next item begins."""
-    ended = "li" if name == "li" else "p" if name in BLOCKS else None
-    for i in range(len(open_elements) - 1, -1, -1):
-        other = open_elements[i][0]
-        if other == ended:
-            del open_elements[i:]
-            return
-        if other in BLOCKS and not (ended == "li" and other == "p"):
+            self._close_implied(name)
+            new = len(self.elements)
+            self.elements.append(Element(name, attributes, self._open[-1]))
+            self.content.append((new, name, True))
+            self._open.append(new)
+            self._by_name.setdefault(name, []).append(new)
+            if name in BLOCKS:
+                self._blocks.append(new)
+
+    def _close(self, element: int) -> None:
+        """Closes an element and all that are open in it."""
+        while self._open[-1] >= element and len(self._open) > 1:
+            last = self._open.pop()
+            self._by_name[self.elements[last].name].pop()
+            if self._blocks and self._blocks[-1] == last:
+                self._blocks.pop()
+
+    def _close_implied(self, name: str) -> None:
+        """A paragraph ends where the next block begins, and a list item where the next item begins."""
+        if name not in BLOCKS or not self._blocks:
             return
+        if self.elements[self._blocks[-1]].name == "p":
+            self._close(self._blocks[-1])
+        if name == "li" and self._blocks and self.elements[self._blocks[-1]].name == "li":
+            self._close(self._blocks[-1])
+
+    def _judge(self) -> None:
+        """Finds the main region and the elements to drop."""
+        for element in reversed(self.elements[1:]):
+            parent = self.elements[element.parent]
+            parent.words += element.words if element.name != "a" else 0
+            parent.holds_main |= element.holds_main or (element.name in MAIN and element.words > 0)
+        left, doubtful = self.elements[0].words, set()
+        for number, element in enumerate(self.elements[1:], 1):
+            parent = self.elements[element.parent]
+            element.in_link = parent.in_link or element.name == "a"
+            element.in_main = parent.in_main or element.name in MAIN
+            verdict = False if element.holds_main else _is_boilerplate(element, parent.in_main)
+            element.dropped = parent.dropped or verdict is True
+            if element.dropped and not parent.dropped:
+                left -= element.words
+            elif verdict is None:
+                doubtful.add(number)
+        for number, element in enumerate(self.elements[1:], 1):
+            element.dropped |= self.elements[element.parent].dropped or (number in doubtful and 2 * element.words <= left)
+            element.in_main &= not element.dropped
+        articles = sum(e.words for e in self.elements if e.name == "article" and e.in_main and not self.elements[e.parent].in_main)
+        inner = sum(e.words for e in self.elements if e.name == "article" and e.in_main and self.elements[e.parent].in_main)
+        mains = sum(e.words for e in self.elements if e.name == "main" and e.in_main and not self.elements[e.parent].in_main)
+        if 2 * inner > mains > 0 or articles > mains > 0:
+            # Most text of the main region is in articles: they are the region.
+            for element in self.elements[1:]:
+                parent = self.elements[element.parent]
+                element.in_main = not element.dropped and (parent.in_main or element.name == "article")
+        self.marked = any(e.in_main and e.words for e in self.elements)
+
+    def blocks(self) -> Iterator[Block]:
+        """The page's blocks in order. Words and tags count as inside the main region, outside it or dropped."""
+        block = Block()
+        for place, content, is_tag in self.content:
+            element = self.elements[place]
+            counts = block.dropped if element.dropped else block.inside if element.in_main else block.outside
+            if is_tag:
+                if content in BLOCKS:
+                    yield block
+                    block = Block()
+                    counts = block.dropped if element.dropped else block.inside if element.in_main else block.outside
+                elif content in SPACES:
+                    block.parts.append(" ")
+                counts[content] += 1
+            else:
+                counts["link word" if element.in_link else "word"] += len(content.split())
+                if not element.dropped:
+                    block.parts.append(content)
+        yield block
+
 
+def _is_boilerplate(element: Element, in_main: bool) -> bool | None:
+    """Whether an element without a marked main region holds none of the main text.
 
-def _is_boilerplate(name: str, attributes: str, in_main: bool) -> bool:
+    None for forms, and for names that only contain a telling part: they may
+    also be around the text, and are boilerplate unless most words are in them.
+    """
+    name, verdict = element.name, False
     if name in BOILERPLATE or (name == "header" and not in_main):
         return True
-    if not attributes or name in ("html", "body") or name in MAIN:
+    if name == "form":
+        return None
+    if not element.attributes or name in ("html", "body") or name in MAIN:
         return False
-    for key, *values in ATTRIBUTE.findall(attributes):
-        words = set(re.split(r"[^a-z]+", "".join(values).lower()))
-        if words & (BOILERPLATE_ROLES if key.lower() == "role" else BOILERPLATE_NAMES):
-            return True
-    return False
+    for key, *values in ATTRIBUTE.findall(element.attributes):
+        names = "".join(values).lower().split()
+        if key.lower() == "role":
+            if BOILERPLATE_ROLES & set(names):
+                return True
+            continue
+        for whole in names:
+            first, *rest = re.split("[^a-z]+", whole)
+            parts = {first, *rest} - VAGUE_NAMES if first not in DESCRIPTIONS else set()
+            if whole in BOILERPLATE_NAMES or parts & COMMENT_NAMES:
+                return True
+            if parts & BOILERPLATE_NAMES:
+                verdict = None
+    return verdict
+
+
+def _score(block: Block, marked: bool, weights: Mapping[str, float]) -> float:
+    """Words for the block, tags against it. Inside a marked main region tags cost nothing; text outside it counts against."""
+    if marked:
+        words = block.inside["word"] + block.inside["link word"] - block.outside["word"] - block.outside["link word"]
+        return weights["word"] * words + sum(weights["tag"] * n for kind, n in block.outside.items() if not kind.endswith("word"))
+    return sum(weights.get(kind, weights["tag"]) * n for kind, n in (block.inside + block.outside).items())
 
 
 def main_text(page: str | None, weights: Mapping[str, float] = DEFAULT_WEIGHTS) -> str:
     """The main text, a line for each block; empty for a null page or one without text."""
     best, best_sum, start, running, kept = (0, 0), 0.0, 0, 0.0, []
-    for block in blocks(page or ""):
+    parsed = Page(page or "")
+    for block in parsed.blocks():
         kept.append(block.text())
-        running += sum(weights.get(kind, weights["tag"]) * n for kind, n in block.counts.items())
+        running += _score(block, parsed.marked, weights)
         if running > best_sum:
             best, best_sum = (start, len(kept)), running
         if running <= 0:
@@ -162,9 +254,9 @@ def learn_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> dict
         inside, outside = Counter(), Counter()
         for part in parts:
             for page in part["html"]:
-                for block in blocks(page):
+                for block in Page(page).blocks():
                     inside.update(block.inside)
-                    outside.update(block.outside)
+                    outside.update(block.outside + block.dropped)
         known = BLOCKS | SPACES | WITHOUT_END | {"a", "b", "i", "em", "strong", "span", "word", "link word"}
         yield pd.DataFrame([(k, inside[k], outside[k]) for k in known if inside[k] or outside[k]], columns=["kind", "inside", "outside"])
 
