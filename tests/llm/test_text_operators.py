@@ -135,3 +135,37 @@ def test_quality_rules(documents, odd_documents, monkeypatch):
     odd = repetition.quality_rules(odd_documents).collect()
     assert len(odd) == 8 and all(r.n_words == 0 for r in odd if r.doc_id in (1, 2, 3))
     assert repetition.quality_rules(docs.limit(0)).count() == 0
+
+
+def test_comment_banners_are_no_licenses(documents):
+    frame = "*" * 78
+    docs = documents((1, f"/{frame}\n * Parts of the machine *\n {frame}/"), (2, "-" * 50_000 + "*" * 50_000 + "=" * 50_000), (3, "Use is under the XYZ License."))
+    assert licenses.license_notices(docs).count() == 0
+
+
+def test_everyday_notices(documents):
+    notices = {
+        "Released under the terms of the MIT license.": "MIT",
+        "This is licensed under the Apache License 2.0, see below": "Apache-2.0",
+        "It is distributed under the BSD 3-Clause License": "BSD-3-Clause",
+        "It is distributed under the BSD 2-Clause License": "BSD-2-Clause",
+        "You may copy it under the terms of the ISC License": "ISC",
+        "Provided under the GNU GPL version 2.": "GPL-2.0",
+    }
+    rows = licenses.license_notices(documents(*enumerate(notices))).collect()
+    assert [(list(notices)[r.doc_id], r.license) for r in rows] == list(notices.items())
+
+
+def test_scattered_edits_do_not_hide_a_notice():
+    pieces = [p for texts in licenses.TEMPLATES.values() for text in texts for p in licenses._pieces(text)]
+    pieces = list(dict.fromkeys(p for p in pieces if len(p) >= licenses.PIECE[0]))[::7]
+    index = PassageIndex(enumerate(pieces), licenses.EDIT_SHARE, licenses.WINDOW, licenses.SURE_SHARE)
+    edited = []
+    for piece in pieces:
+        edits = int(licenses.SURE_SHARE * len(piece))
+        letters = list(piece)
+        for i in range(edits):
+            letters[(2 * i + 1) * len(piece) // (2 * edits)] = "~"
+        edited.append("Some words before. " + "".join(letters) + " Some words after.")
+    for number, found in enumerate(index.find(edited)):
+        assert number in {m.passage for m in found}

@@ -15,7 +15,7 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tradeflow.llm.passages import PassageIndex
+from tradeflow.llm.passages import Match, PassageIndex
 
 GNU_NAMES = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
 GNU_VERSIONS = {"GPL": ("1", "2", "3"), "LGPL": ("2.1", "3"), "AGPL": ("3",)}
@@ -42,7 +42,9 @@ def _gnu_notices(name: str, version: str) -> list[str]:
 def _known_texts() -> dict[str, list[str]]:
     # The notices that some texts recommend at their end are templates of their own.
     appendix = re.compile(r"END OF TERMS AND CONDITIONS|^\s*Exhibit A\s+-", re.M | re.I)
-    texts = {path.stem: [appendix.split(path.read_text())[0]] for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    # Lines and frames of repeated marks are no wording.
+    frames = re.compile(r"([^\w\s])\1{2,}|^[ \t]*\*[ \t]|[ \t]\*[ \t]*$", re.M)
+    texts = {path.stem: [frames.sub(" ", appendix.split(path.read_text())[0])] for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
     # Apart from its section 13, the AGPL has the text of the GPL under its own name.
     texts["AGPL-3.0"] = [re.sub(r"GNU\s+(General Public License)", r"GNU Affero \1", texts["GPL-3.0"][0], flags=re.I)]
     return texts
@@ -63,7 +65,20 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "proprietary": ["All rights reserved"],
 }
-NOTICES |= {f"{n}-{v if '.' in v else v + '.0'}": _gnu_notices(n, v) for n, versions in GNU_VERSIONS.items() for v in versions}
+#: What licences are called in a sentence, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD License"],
+    "GPL-2.0": ["GNU GPL version 2", "GNU General Public License v2"],
+    "GPL-3.0": ["GNU GPL version 3", "GNU General Public License v3"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"],
+}
+for _name, _called in NAMES.items():
+    NOTICES[_name] = NOTICES.get(_name, []) + [f"under the {terms}{called}" for called in _called for terms in ("", "terms of the ")]
+NOTICES |= {(i := f"{n}-{v if '.' in v else v + '.0'}"): NOTICES.get(i, []) + _gnu_notices(n, v) for n, versions in GNU_VERSIONS.items() for v in versions}
 NOTICES |= {
     f"CC-{short}-{v}": [f"Licensed under CC {short} {v}", f"This work is licensed under a Creative Commons {long} {v} {scope} License"]
     for short, long in CC_VARIANTS.items()
@@ -74,9 +89,13 @@ TEMPLATES = {name: NOTICES.get(name, []) + texts for name, texts in _known_texts
 TEMPLATES |= {name: texts for name, texts in NOTICES.items() if name not in TEMPLATES}
 #: Words that tell versions and variants of a licence apart.
 TELLING = re.compile(r"\b(?:affero|lesser|library|noncommercial|sharealike|noderiv\w*|nc|sa|nd)\b|(?<![\d.])\d+(?:\.\d+)*", re.I)
+#: Names that a short notice must have as its template has them.
+NAMED = re.compile(r"\b(?:apache|bsd|cc|clause|creative|gnu|gpl|isc|mit|mozilla|new|simplified)\b", re.I)
 IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*\w(?:[\w.+-]*[\w+])?\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w(?:[\w.+-]*[\w+])?\)*)*)")
 EDIT_SHARE = 0.15
-WINDOW = 4
+#: Edits up to this share never hide a notice.
+SURE_SHARE = 0.08
+WINDOW = 2
 #: Characters from which a piece ends at a punctuation mark, and at any word.
 PIECE = (60, 160)
 #: Characters between two pieces of one match, at most.
@@ -116,13 +135,23 @@ def license_notices(
     for template, pieces in enumerate(cut):
         for piece in pieces:
             owners.setdefault(piece, Counter())[template] += 1
-    index = PassageIndex(enumerate(owners), edit_share, window)
+    index = PassageIndex(enumerate(owners), edit_share, window, SURE_SHARE)
     holders, telling = list(owners.values()), [_telling(piece, 0, len(piece)) for piece in owners]
+    named = [_named(piece) if len(piece) < PIECE[0] else None for piece in owners]
+
+    def may_say_the_same(passage: int, stretch: str) -> bool:
+        return named[passage] is None or (named[passage] <= _named(stretch) and telling[passage] <= _telling(stretch, 0, len(stretch)))
+
+    def says_the_same(text: str, m: Match) -> bool:
+        found = _telling(text, m.start, m.end)
+        if named[m.passage] is None:
+            return found <= telling[m.passage]
+        return found == telling[m.passage] and _named(text[m.start : m.end]) == named[m.passage]
 
     def matches(text: str, found: list) -> Iterator[tuple]:
         of_template: dict[int, list] = {}
         for m in found:
-            if _telling(text, m.start, m.end) <= telling[m.passage]:
+            if says_the_same(text, m):
                 for template in holders[m.passage]:
                     own = of_template.setdefault(template, [])
                     # Of similar pieces at one place, the closest counts.
@@ -151,7 +180,7 @@ def license_notices(
 
     def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = zip(part["doc_id"], part["text"], index.find(part["text"]))
+            found = zip(part["doc_id"], part["text"], index.find(part["text"], may_say_the_same))
             rows = [(doc_id, *row) for doc_id, text, some in found if text for row in matches(text, some)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "start", "end", "coverage"])
 
@@ -164,6 +193,8 @@ def _pieces(text: str) -> list[str]:
     pieces = []
     for paragraph in re.split(r"\n\s*\n", text):
         own, piece = [], ""
+        if not re.search("[^\\W\\d_]{2}", paragraph):
+            continue
         for word in paragraph.split():
             piece = f"{piece} {word}" if piece else word
             if len(piece) >= PIECE[1] or (len(piece) >= PIECE[0] and word[-1] in ".,;:"):
@@ -183,6 +214,10 @@ def _telling(text: str, start: int, end: int) -> set[str]:
     return {re.sub(r"(\.0)+$", "", m[0].lower()) for m in near if m.start() <= end}
 
 
+def _named(text: str) -> set[str]:
+    return {name.lower() for name in NAMED.findall(text)}
+
+
 def _best_at_each_place(rows: list[tuple]) -> list[tuple]:
     best: list[tuple] = []
     for row in sorted(rows, key=lambda row: (-row[0], -row[1])):

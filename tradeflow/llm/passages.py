@@ -6,7 +6,7 @@ Shared character q-grams pick regions, and a banded alignment verifies them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,12 +57,14 @@ class PassageIndex:
     """Finds passages within an edit budget of ``edit_share`` of their length.
 
     With ``window`` set, only the smallest q-gram of every ``window`` neighbours
-    of a passage is indexed (winnowing), and a region needs half of these in
-    place of the full count. Passages under ``Q`` characters are left out: they
-    hold no q-gram.
+    of a passage is indexed (winnowing). A region then needs as many of these as
+    a match must share that has ``sure_share`` of its length in edits, wherever they
+    are: all such matches are found. Those with more edits, up to ``edit_share``,
+    are found if their edits lie close enough together. Passages under ``Q``
+    characters are left out: they hold no q-gram.
     """
 
-    def __init__(self, passages: Iterable[tuple[int, str]], edit_share: float, window: int = 1):
+    def __init__(self, passages: Iterable[tuple[int, str]], edit_share: float, window: int = 1, sure_share: float = 0.0):
         self.ids, self.codes, self.budgets, self.needed = [], [], [], []
         keys, owners, offsets = [], [], []
         for own_id, text in passages:
@@ -80,7 +82,11 @@ class PassageIndex:
             self.ids.append(own_id)
             self.codes.append(codes)
             self.budgets.append(budget)
-            self.needed.append(max(1, full if window == 1 else len(chosen) // 2))
+            if window > 1:
+                # An edit spoils the runs of neighbours that it lies in, and a q-gram is the smallest of ``window`` runs at most.
+                runs = len(all_grams) - window + 1 - int(sure_share * len(codes)) * (Q + window - 1)
+                full = -(-runs // window)
+            self.needed.append(max(1, full))
         if window == 1 and keys:
             self._drop_common(keys, offsets, owners)
         joined = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -107,21 +113,23 @@ class PassageIndex:
             keys[i], offsets[i], owners[i] = own[rare], offsets[i][rare], owners[i][rare]
             self.needed[i] -= spared
 
-    def find(self, texts: Iterable[str | None]) -> list[list[Match]]:
+    def find(self, texts: Iterable[str | None], worth: Callable[[int, str], bool] | None = None) -> list[list[Match]]:
         """The matches of each text, in order of their start; the best where several of a passage overlap.
 
-        Short texts are searched together, which costs less than one by one.
+        ``worth`` may turn down a passage for the stretch of text that a match would
+        lie in, before they are aligned. Short texts are searched together, which
+        costs less than one by one.
         """
         found, some, size = [], [], 0
         for text in texts:
             some.append(text or "")
             size += len(some[-1])
             if size >= CHARACTERS_AT_ONCE:
-                found += self._find(some)
+                found += self._find(some, worth)
                 some, size = [], 0
-        return found + self._find(some)
+        return found + self._find(some, worth)
 
-    def _find(self, texts: list[str]) -> list[list[Match]]:
+    def _find(self, texts: list[str], worth: Callable[[int, str], bool] | None) -> list[list[Match]]:
         codes, places = plain(BETWEEN.join(texts))
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         cuts = np.searchsorted(places, begins)
@@ -130,6 +138,10 @@ class PassageIndex:
             own, budget = self.codes[passage], self.budgets[passage]
             near = np.searchsorted(cuts, [max(first, 0), last + budget], side="right") - 1
             for i in range(near[0], min(near[1] + 1, len(texts))):
+                if worth:
+                    stretch = places[max(first, cuts[i]) : min(last + len(own) + budget, cuts[i + 1])] - begins[i]
+                    if not len(stretch) or not worth(self.ids[passage], texts[i][stretch[0] : stretch[-1] + 1]):
+                        continue
                 best = aligned(own, codes[cuts[i] : cuts[i + 1]], first - cuts[i], last - cuts[i], budget)
                 if best:
                     start, end = (int(places[cuts[i] + at] - begins[i]) for at in (best[0], best[1] - 1))
