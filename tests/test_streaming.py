@@ -8,7 +8,7 @@ from tests.inputs import BASE_MS, late_trade_batches, topic_table, trade_message
 from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.plans import streams
-from tradeflow.sources.tables import read_table
+from tradeflow.sources.tables import read_table, register_table
 from tradeflow.sources.topic import TopicSource
 from tradeflow.storage import new_work_dir, path_exists
 from tradeflow.streaming import StreamJobConfig, TopicSink, append_batch, run_stream_pipeline
@@ -163,3 +163,15 @@ def test_job_keeps_running_after_earlier_queries_ended(spark, tmp_path):
     queries[1].stop()
     waiter.join(60)
     assert not waiter.is_alive() and not any(q.isActive for q in queries)
+
+
+def test_stored_tables_are_found_by_name(spark, tables):
+    raw = read_table(spark, tables, "trade_archive").limit(300).persist()
+    target, name = new_work_dir(spark, "named"), "trades_by_name"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for batch_id, part in enumerate([raw.limit(100), raw.exceptAll(raw.limit(100))]):
+        append_batch(part, batch_id, target)
+        register_table(spark, name, target)
+        assert read_table(spark, name, schema=schemas.RAW_TRADES).count() == read_table(spark, target, schema=schemas.RAW_TRADES).count()
+    assert read_table(spark, name, schema=schemas.RAW_TRADES).exceptAll(raw).count() == 0
+    spark.sql(f"DROP TABLE {name}")

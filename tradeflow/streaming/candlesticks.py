@@ -1,10 +1,11 @@
 """Chart candlesticks per minute, hour and day, kept current from a trade stream.
 
 The table holds candles in a form that can be merged: with the first and last
-trade's place in time, and sums instead of means. A micro-batch rewrites only
-the days it has trades for, from their stored candles and its own trades.
+trade's place in time, and sums instead of means. The minutes and the hour of an hour
+lie in one folder, the candles of a day in another. A micro-batch rewrites only the
+hours and days it has trades for, from their stored candles and its own trades.
 
-Each day has two copies, in folders ``copy=0`` and ``copy=1``. A batch reads the
+Each folder has two copies, ``copy=0`` and ``copy=1``. A batch reads the
 newest copy that an earlier batch wrote and replaces the other one. A batch that
 is delivered again therefore starts from the same candles and counts once.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.functions import ratio, utc_date
+from tradeflow.functions import ratio, utc_date, utc_hour_of_day
 from tradeflow.operators.cleaning import clean_trades
 from tradeflow.storage import path_exists, read_small_text, write_marker
 from tradeflow.streaming.sinks import checkpoint_run_id, start_with_trigger
@@ -25,10 +26,10 @@ STEP_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_00
 TRADE = "struct<traded_at: timestamp, event_at: timestamp, price: double>"
 STORED = (
     f"step string, symbol string, start timestamp, first {TRADE}, last {TRADE}, low double, high double, "
-    "trade_count bigint, volume double, turnover double, batch bigint, day string, copy int"
+    "trade_count bigint, volume double, turnover double, batch bigint, period string, copy int"
 )
 #: Folder of candles whose trades have no time.
-NO_DAY = "none"
+NO_PERIOD = "none"
 
 
 def _merged(candles: DataFrame, *more_keys: str) -> DataFrame:
@@ -84,8 +85,15 @@ def finished_candles(candles: DataFrame) -> DataFrame:
 
 
 def _newest_copies(stored: DataFrame) -> DataFrame:
-    newest = stored.groupBy("day").agg(F.max("batch").alias("batch"))
-    return stored.join(newest, ["day", "batch"], "left_semi")
+    newest = stored.groupBy("period").agg(F.max("batch").alias("batch"))
+    return stored.join(newest, ["period", "batch"], "left_semi")
+
+
+def _period() -> Column:
+    """The folder of a candle: its UTC day, with the hour for steps below a day."""
+    day = utc_date(F.col("start")).cast("string")
+    hour = F.lpad(utc_hour_of_day(F.col("start")).cast("string"), 2, "0")
+    return F.coalesce(F.when(F.col("step") == "day", day).otherwise(F.concat(day, F.lit("T"), hour)), F.lit(NO_PERIOD))
 
 
 def read_candlesticks(spark: SparkSession, table: str) -> DataFrame:
@@ -99,30 +107,29 @@ def update_candlesticks(trades: DataFrame, batch_id: int, table: str) -> None:
     """Brings the candles in ``table`` up to date with a batch of decoded trades.
 
     Batches come in order of their ids; only the last one may be repeated.
-    The days that the batch touches pass through the driver as a list.
+    The hours and days that the batch touches pass through the driver as a list.
     """
     spark = trades.sparkSession
-    day = F.coalesce(utc_date(F.col("start")).cast("string"), F.lit(NO_DAY))
-    fresh = mergeable_candles(clean_trades(trades)).withColumn("day", day).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = mergeable_candles(clean_trades(trades)).withColumn("period", _period()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days = [r.day for r in fresh.select("day").distinct().collect()]
-        if not days:
+        periods = [r.period for r in fresh.select("period").distinct().collect()]
+        if not periods:
             return
-        candles, copies = fresh, spark.createDataFrame([], "day string, copy int")
+        candles, copies = fresh, spark.createDataFrame([], "period string, copy int")
         if path_exists(spark, table):
             stored = spark.read.schema(STORED).parquet(table)
-            current = _newest_copies(stored.where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
+            current = _newest_copies(stored.where(F.col("period").isin(periods) & (F.col("batch") < batch_id)))
             candles = fresh.unionByName(current.drop("batch", "copy"))
-            copies = current.groupBy("day").agg(F.max("copy").alias("copy"))
+            copies = current.groupBy("period").agg(F.max("copy").alias("copy"))
         (
-            _merged(candles, "day")
-            .join(copies, "day", "left")
+            _merged(candles, "period")
+            .join(copies, "period", "left")
             .withColumn("copy", F.lit(1) - F.coalesce("copy", F.lit(1)))
             .withColumn("batch", F.lit(batch_id).cast("long"))
-            .repartition("day", "step")
+            .repartition("period")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "copy")
+            .partitionBy("period", "copy")
             .parquet(table)
         )
     finally:
