@@ -10,6 +10,9 @@ from tests.inputs import BASE_MS
 from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.functions import epoch_millis_to_timestamp
+from tradeflow.plans.refresh import refresh_marts
+from tradeflow.sources.tables import read_table
+from tradeflow.storage import new_work_dir
 
 NAN = float("nan")
 
@@ -228,3 +231,34 @@ def test_bars_close_after_their_value(spark):
     assert [(r.symbol, r.bar, r.trade_count, r.turnover) for r in bars] == [("A", 0, 2, 110.0), ("A", 1, 2, 360.0), ("A", 4, 2, 90.0), ("A", 5, 1, 10.0), (None, 0, 1, 1.0)]
     older = ops.turnover_bars(clean.where("traded_at < timestamp_millis(300000)"), size=100.0)
     assert {(r.symbol, r.bar, r.volume) for r in older.where("bar < 4").collect()} == {(r.symbol, r.bar, r.volume) for r in bars if r.bar < 4}
+
+
+def test_quantiles_merge_into_longer_periods(spark):
+    # 2026-03-15 was a Sunday, so the second day begins another week.
+    starts = [1773532800000 + h * 3_600_000 for h in (0, 5, 24, 30)]
+    rows = [("A", float(1 + i), 1.0, at, 0) for n, at in enumerate(starts) for i in range(100 * n, 100 * n + 100)]
+    rows += [("B", float(i % 1000), 1.0, starts[0] + i, 0) for i in range(20_000)] + [("A", 5.0, 1.0, None, 0), (None, 3.0, 1.0, starts[0], 0)]
+    trades = spark.createDataFrame(rows, "symbol string, price double, quantity double, trade_time long, event_time long").repartition(5)
+    clean = ops.clean_trades(trades.withColumn("is_buyer_market_maker", F.lit(True)))
+    found = ops.price_quantiles(ops.price_sketches(clean), (0.0, 0.5, 1.0)).collect()
+    a = {(r.period, r.start.isoformat()): (r.trade_count, r.quantiles) for r in found if r.symbol == "A"}
+    assert len(a) == 4 + 2 + 2
+    assert a["day", "2026-03-15T00:00:00"] == (200, [1.0, 100.0, 200.0]) == a["week", "2026-03-09T00:00:00"]
+    assert a["week", "2026-03-16T00:00:00"] == (200, [201.0, 300.0, 400.0])
+    b = next(r for r in found if r.symbol == "B" and r.period == "week")
+    assert b.trade_count == 20_000 - 20 and abs(b.quantiles[1] - 500) < 20
+    assert [r.trade_count for r in found if r.symbol is None] == [1, 1, 1]
+
+
+def test_a_symbol_lies_in_few_files_of_a_mart(spark, tables):
+    marts = new_work_dir(spark, "clustered-marts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh_marts(spark, read_table(spark, tables, "trade_archive"), read_table(spark, tables, "window_archive"), marts)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    candles = spark.read.parquet(f"{marts}/hourly_candles")
+    held = candles.select("symbol", F.input_file_name().alias("file")).distinct().count()
+    files, symbols = len(candles.inputFiles()), candles.select("symbol").distinct().count()
+    # Ranges of symbols meet at the edges of files only.
+    assert files > 4 and held < symbols + files

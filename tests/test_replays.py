@@ -144,3 +144,16 @@ def test_history_gives_the_mart_of_any_refresh(spark, tables):
         mart = ops.top_movers(once.where(F.col("window_end") <= F.lit(at)))
         columns = ["symbol", "window_end", "price_change_pct", "direction"]
         assert_frames_close(then.select(columns), mart.select(columns))
+
+
+def test_sessions_end_with_a_pause(spark):
+    # Trades of two symbols; the second delivery joins two stretches of A that were apart.
+    times = [(0, "A", 0), (0, "A", 100), (0, "A", 300), (0, "B", 290), (1, "A", 200), (1, "A", 330), (2, "A", 700), (2, "B", 900), (3, "A", 2000)]
+    rows = [(d, s, n, trade_message(n, 1.0, 2.0, BASE_MS, BASE_MS + s * 1000)) for d, n, s in times]
+    work = new_work_dir(spark, "session-test")
+    delivered(spark, rows).write.parquet(f"{work}/trade_arrivals.parquet")
+    # Late trades are accepted as long as their session is open: the watermark is 30 s behind the first delivery.
+    found = replays.trading_sessions(spark, work).orderBy("symbol", "started_at").collect()
+    second = lambda at: int((at - START).total_seconds())
+    got = [(r.symbol, second(r.started_at), second(r.ended_at), r.trade_count, r.volume, r.silent_seconds) for r in found]
+    assert got == [("A", 0, 330, 5, 10.0, 370.0), ("A", 700, 700, 1, 2.0, None), ("B", 290, 290, 1, 2.0, 610.0), ("B", 900, 900, 1, 2.0, None)]

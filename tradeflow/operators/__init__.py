@@ -15,6 +15,7 @@ from tradeflow.operators.messages import (
     undecodable_records,
 )
 from tradeflow.operators.offsets import lost_records
+from tradeflow.operators.quantiles import price_quantiles, price_sketches
 from tradeflow.operators.repair import dedupe_metrics_archive, dedupe_trade_archive
 from tradeflow.operators.serving import (
     latest_candles_per_symbol,

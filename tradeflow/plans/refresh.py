@@ -12,6 +12,12 @@ from tradeflow.sources.tables import read_table as scan
 from tradeflow.storage import new_work_dir
 
 MARTS = ("hourly_candles", "volume_heatmap", "top_movers")
+#: Order of each mart's rows over its files. Lookups of a symbol skip all files but its own.
+CLUSTERED_BY = {
+    "hourly_candles": ("symbol", "hour"),
+    "volume_heatmap": ("symbol", "day_of_week", "hour_of_day"),
+    "top_movers": ("symbol",),
+}
 
 
 def refresh_marts(
@@ -25,8 +31,8 @@ def refresh_marts(
     the three marts under ``marts`` with their full results.
 
     Returns ``(mart, rows written)`` for each; the counts are observed while
-    writing, so no mart is read twice. Tables keep no order, so the marts are
-    written unsorted; the serving queries sort what they return.
+    writing, so no mart is read twice. Files hold ranges of symbols, with a Bloom
+    filter each, so that a lookup of one symbol skips the others.
     """
     ops.clean_trades(raw_trades).createOrReplaceTempView("clean_trades")
     ops.clean_metrics(raw_metrics).createOrReplaceTempView("clean_metrics")
@@ -38,9 +44,9 @@ def refresh_marts(
 
     def write(name: str) -> tuple[str, int]:
         seen = Observation(f"{name}_rows")
-        builds[name]().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(
-            f"{marts.rstrip('/')}/{name}"
-        )
+        clustered = builds[name]().repartitionByRange(*CLUSTERED_BY[name]).sortWithinPartitions(*CLUSTERED_BY[name])
+        writer = clustered.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+        writer.option("parquet.bloom.filter.enabled#symbol", "true").save(f"{marts.rstrip('/')}/{name}")
         return name, int(seen.get["rows"])
 
     # The three rebuilds are independent jobs; submitting them together lets them share the cluster.

@@ -15,9 +15,13 @@ from tradeflow.sources.tables import read_table as scan
 from tradeflow.sources.topic import read_trade_stream
 from tradeflow.storage import new_work_dir, path_exists
 from tradeflow.streaming.job import archive_metrics
+from tradeflow.streaming.metrics import trading_sessions as sessions
+from tradeflow.streaming.metrics import with_silence
 from tradeflow.streaming.notifications import NOTIFICATION, decode_notifications, publish_spikes
 from tradeflow.streaming.resends import archive_trades_once as archive_once
-from tradeflow.streaming.sinks import TopicSink, read_published
+from tradeflow.streaming.sinks import TopicSink, archive_stream, read_published
+
+SESSION = "symbol string, started_at timestamp, ended_at timestamp, trade_count bigint, volume double"
 
 
 def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +70,16 @@ def late_trades_dropped(spark: SparkSession, tables: str) -> DataFrame:
     return ops.late_trades(closed, final)
 
 
+def trading_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of trading per symbol in the replayed topic, and how long each symbol was silent after them."""
+    work = new_work_dir(spark, "trading-sessions")
+    stream = ops.decode_trade_messages(_replayed(spark, tables, work))
+    archive_stream(sessions(stream), f"{work}/sessions", f"{work}/checkpoint", available_now=True).awaitTermination()
+    if not path_exists(spark, f"{work}/sessions"):
+        return with_silence(spark.createDataFrame([], SESSION))
+    return with_silence(spark.read.schema(SESSION).parquet(f"{work}/sessions"))
+
+
 def lost_records(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of topic offsets that never arrived, to be fetched again."""
     return ops.lost_records(_arrivals(spark, tables))

@@ -12,7 +12,7 @@ from tradeflow import operators as ops
 from tradeflow import schemas
 from tradeflow.functions import utc_date
 from tradeflow.sources.tables import read_table as scan
-from tradeflow.storage import new_work_dir, remove_own_dir
+from tradeflow.storage import new_work_dir, remove_own_dir, staged
 
 
 # Overwrite jobs submitted at once by the backfill.
@@ -72,6 +72,11 @@ def turnover_bars(spark: SparkSession, tables: str, size: float = 100_000.0) ->
     return ops.turnover_bars(clean_trades(spark, tables), size)
 
 
+def price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Price quantiles per symbol and hour, day and week, from stored hourly sketches."""
+    return ops.price_quantiles(staged(ops.price_sketches(clean_trades(spark, tables)), "price-sketches"))
+
+
 def hourly_candles(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly candle mart over the cleaned trades."""
     return ops.hourly_candles(clean_trades(spark, tables))
