@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tradeflow.llm import classifier, jobs, mixing, sharding
+from tradeflow.storage import new_work_dir
 
 
 def test_scores_of_held_out_documents(spark, tables):
@@ -62,29 +63,34 @@ def check_places(rows):
 
 def test_shards_are_even_and_grow_by_moving_slots(spark, documents):
     docs = documents(*((i, "x" * (i * 37 % 500)) for i in range(6000)))
-    placed, first = sharding.sharded(docs, 4, slots=256)
-    rows = placed.collect()
+    maps = new_work_dir(spark, "maps")
+    rows = sharding.reshard(docs, 4, maps, slots=256).collect()
     check_places(rows)
     loads = [sum(r.size for r in rows if r.shard == s) for s in range(4)]
     assert max(loads) < 1.01 * min(loads)
-    again, second = sharding.sharded(docs, 5, slots=256, before=first)
-    grown = {r.doc_id: r.shard for r in again.collect()}
-    assert second.first().version == 2
+    assert {r.doc_id: r.shard for r in sharding.reshard(docs, 4, maps, slots=256).collect()} == {r.doc_id: r.shard for r in rows}
+    grown = {r.doc_id: r.shard for r in sharding.reshard(docs, 5, maps, slots=256).collect()}
     moved = [r for r in rows if grown[r.doc_id] != r.shard]
     assert moved and len(moved) < 0.3 * len(rows)
-    fewer = sharding.slot_map(sharding.sized(docs, 256).groupBy("virtual_slot").agg(F.sum("size").alias("size")), 3, second)
-    assert fewer.agg(F.max("shard")).first()[0] == 2 and fewer.count() == first.count()
+    fewer = sharding.reshard(docs, 3, maps, slots=256)
+    assert fewer.agg(F.max("shard")).first()[0] == 2
+    versions = spark.read.parquet(maps).groupBy("version").count().collect()
+    assert {r.version: r["count"] for r in versions} == {1: 256, 2: 256, 3: 256, 4: 256}
 
 
-def test_shards_of_odd_documents(spark, odd_documents, tmp_path):
-    placed, slots = sharding.sharded(odd_documents, 3)
-    rows = placed.collect()
+def test_stored_documents_move_to_one_more_shard(spark, tables):
+    maps = new_work_dir(spark, "maps")
+    before, after = ({r.doc_id: r.shard for r in jobs.document_shards(spark, tables, n, maps).collect()} for n in (40, 41))
+    assert set(after.values()) == set(range(41))
+    assert sum(after[i] != shard for i, shard in before.items()) < 0.2 * len(before)
+
+
+def test_shards_of_odd_documents(spark, odd_documents):
+    rows = sharding.reshard(odd_documents, 3, new_work_dir(spark, "maps")).collect()
     check_places(rows)
     assert len(rows) == 8 and {(r.size, r.text_crc32) for r in rows if r.doc_id == 1} == {(16, 0)}
-    sharding.append_map(slots, str(tmp_path / "maps"))
-    assert spark.read.parquet(str(tmp_path / "maps")).count() == slots.count()
     assert sharding.with_shard(odd_documents, 3).columns[:-1] == odd_documents.drop("shard").columns
-    assert sharding.sharded(odd_documents.limit(0), 3)[0].count() == 0
+    assert sharding.reshard(odd_documents.limit(0), 3, new_work_dir(spark, "maps")).count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

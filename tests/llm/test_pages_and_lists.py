@@ -99,7 +99,7 @@ def test_unmarked_pages_take_no_place_in_the_sample(spark):
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2025, 1, n)
     entries = [("a.example", day(3), True), ("a.example", day(5), True), ("a.example", day(9), False), ("A.example", day(20), True)]
-    entries += [("x.a.example", day(4), True), (None, day(1), True), ("b.example", None, True), ("b.example", day(2), False)]
+    entries += [("x.a.example", day(4), True), (None, day(1), True), ("zip", day(7), True), ("b.example", None, True), ("b.example", day(2), False)]
     entries = spark.createDataFrame(entries, "domain string, dated timestamp, listed boolean")
     cases = [
         ("http://a.example/p", 2, None),
@@ -109,6 +109,8 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
         ("http://a.example/p", 9, None),
         ("http://a.example/p", 21, "a.example"),
         ("http://nota.example/p", 8, None),
+        ("http://any.shop.zip/p", 8, "zip"),
+        ("http://any.shop.zip/p", 6, None),
         ("http://b.example/", 8, None),
         ("http://a.example/p|q{1}^", 8, "a.example"),
         ("http://a.example/two words?q=a b", 8, "a.example"),

@@ -82,9 +82,12 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return decontamination.benchmark_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
 
 
-def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's shard and place in it; shards have nearly equal sizes."""
-    placed, _ = sharding.sharded(_table(spark, tables, "documents"), SHARDS)
+def document_shards(spark: SparkSession, tables: str, shards: int = SHARDS, maps: str | None = None) -> DataFrame:
+    """Every document's shard and place in it; shards have nearly equal sizes.
+
+    ``maps`` is the table of slot maps to go on from; without it, a new one is begun.
+    """
+    placed = sharding.reshard(_table(spark, tables, "documents"), shards, maps or new_work_dir(spark, "slot-maps"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.storage import staged
+from tradeflow.storage import path_exists, staged
 
 #: Virtual slots. Their number is fixed for the life of a corpus.
 SLOTS = 4096
@@ -91,17 +91,23 @@ def placed_documents(rows: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def sharded(docs: DataFrame, shards: int, slots: int = SLOTS, before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Each document's shard and place, and the new version of the slot map.
+def reshard(docs: DataFrame, shards: int, maps: str, slots: int = SLOTS) -> DataFrame:
+    """Deals ``docs`` to ``shards`` by the newest map of the table ``maps``, and stores the next version there.
+
+    The first call makes the map. Later ones, for more documents or another number of
+    shards, move only the slots that they must. A version is stored before it
+    is used, so every reader of the table finds the documents where this result says.
 
     Shards get nearly equal sizes. Documents with null ids or texts are placed
-    like any other, and repeated rows each have a place of their own. Store the
-    map (``append_map``) and pass it as ``before`` to grow or rebalance.
+    like any other, and repeated rows each have a place of their own.
     """
+    spark = docs.sparkSession
+    before = spark.read.parquet(maps) if path_exists(spark, maps) else None
     rows = staged(sized(docs, slots), "sized-documents")
     sizes = rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"))
     new_map = staged(slot_map(sizes, shards, before), "slot-map")
-    return placed_documents(rows, new_map), new_map
+    append_map(new_map, maps)
+    return placed_documents(rows, new_map)
 
 
 def append_map(new_map: DataFrame, location: str) -> None:

@@ -35,6 +35,15 @@ def listing_periods(entries: DataFrame) -> DataFrame:
     return periods.select("domain", F.col("dated").alias("listed_from"), "listed_until")
 
 
+#: Every host has a top-level domain, so their entries are spread over this many join keys.
+TOP_LEVEL_KEYS = 1024
+
+
+def _spread(domain: Column, number: Column) -> Column:
+    """The part of a domain's join key that deals out top-level domains; 0 for all others."""
+    return F.when(F.contains(domain, F.lit(".")), 0).otherwise(number).cast("int")
+
+
 def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per capture with whether its host was listed at ``fetched_at``.
 
@@ -47,11 +56,14 @@ def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     labels = F.split("host", "\\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     visits = rows.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
-    named = visits.withColumn("domain", F.explode(domains))
+    dealt = F.pmod(F.xxhash64("host", "fetched_at"), F.lit(TOP_LEVEL_KEYS))
+    named = visits.withColumn("domain", F.explode(domains)).withColumn("key", _spread(F.col("domain"), dealt))
+    keys = F.sequence(F.lit(0), _spread(F.col("domain"), F.lit(TOP_LEVEL_KEYS - 1)))
+    periods = listing_periods(entries).withColumn("key", F.explode(keys))
     active = (F.col("listed_from") <= F.col("fetched_at")) & (F.col("listed_until").isNull() | (F.col("fetched_at") < F.col("listed_until")))
     closest = F.max_by(F.struct("domain", "listed_from"), F.length("domain"))
     found = (
-        named.join(listing_periods(entries), "domain")
+        named.join(periods, ["domain", "key"])
         .where(active)
         .groupBy(F.col("host").alias("listed_host"), F.col("fetched_at").alias("at"))
         .agg(closest.alias("entry"))
