@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.storage import shared_checkpoint_dir
@@ -72,9 +72,9 @@ def sampling_shares(
     for _ in range(MAX_ROUNDS):
         before = cells
         for name in names:
-            sums = cells.groupBy(F.col(name).alias("value")).agg(F.sum("weight").alias("sum"))
+            summed = cells.withColumn("sum", F.sum("weight").over(Window.partitionBy(name)))
             scaled = F.when(F.col("sum") > 0, F.col("weight") * F.col(f"{name} target") / F.col("sum")).otherwise(F.col("weight"))
-            cells = cells.join(sums, F.col(name).eqNullSafe(F.col("value"))).withColumn("weight", F.least("tokens", scaled)).drop("value", "sum")
+            cells = summed.withColumn("weight", F.least("tokens", scaled)).drop("sum")
         cells = cells.checkpoint()
         if _moved(before, cells, names) <= TOLERANCE * kept_share * total:
             break
