@@ -48,6 +48,42 @@ def test_mixing_meets_all_targets(spark, documents):
     assert drawn == pytest.approx(0.4 * total, rel=0.1)
 
 
+def raked(weights, tokens, targets, rounds=500):
+    """Plain raking of a small matrix, no cell over its tokens."""
+    for _ in range(rounds):
+        for axis, target in enumerate(targets):
+            sums = weights.sum(axis=1 - axis, keepdims=True)
+            weights = np.minimum(tokens, weights * np.expand_dims(target, 1 - axis) / np.where(sums > 0, sums, 1))
+    return weights
+
+
+def test_mixing_to_given_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TOLERANCE", 1e-6)
+    tokens = np.array([[900, 50, 0], [300, 400, 20], [80, 10, 600]])
+    rows = [(f"s{i}" if i else None, f"l{j}", int(tokens[i, j])) for i in range(3) for j in range(3)]
+    described = spark.createDataFrame([(*r, "dropped") for r in rows], "source string, lang string, n_tokens long, extra string")
+    targets = {"source": {None: 1, "s1": 2, "s2": 1}, "lang": {"l0": 0.5, "l1": 0.3, "l2": 0.2, "none": 0}}
+    got = {(r.source, r.lang): r.share for r in mixing.sampling_shares(described, targets, 0.4).collect()}
+    kept = 0.4 * tokens.sum()
+    want = raked(tokens * 0.4, tokens, [kept * np.array([1, 2, 1]) / 4, kept * np.array([0.5, 0.3, 0.2])])
+    for n, (source, lang, size) in enumerate(rows):
+        assert got[source, lang] == pytest.approx(want.flat[n] / size if size else 0.4, abs=1e-3)
+
+
+def test_mixing_to_weights_out_of_reach(spark, caplog):
+    described = spark.createDataFrame([("a", 100), ("b", 900), ("c", 500)], "source string, n_tokens long")
+    shares = {r.source: r.share for r in mixing.sampling_shares(described, {"source": {"a": 1, "b": 1}}, 0.5).collect()}
+    assert shares == {"a": 1, "b": pytest.approx(375 / 900), "c": 0} and "can't all be met" in caplog.text
+    with pytest.raises(ValueError, match="source"):
+        mixing.sampling_shares(described, {"source": {"d": 1}})
+
+
+def test_mixing_by_a_topic_column(documents):
+    docs = documents(*((i, "word " * 10) for i in range(400))).withColumn("subject", F.when(F.col("doc_id") % 4 == 0, "law"))
+    kept = mixing.mixed(docs, {"topic": {"law": 1}}, 0.25, F.col("subject"))
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 400, 4))
+
+
 def test_mixing_of_odd_documents(odd_documents):
     mixed = mixing.mixed(odd_documents, kept_share=1.0)
     assert mixed.columns == odd_documents.columns and mixed.count() <= 8
