@@ -20,6 +20,8 @@ from tradeflow.streaming import TopicSink, read_published
 from tradeflow.streaming.history import read_movers_history, update_movers_history
 from tradeflow.streaming.notifications import change_percent, decode_notifications, publish_spikes
 from tradeflow.streaming.resends import archive_trades_once
+from tradeflow.streaming.signals import live_vwap_signals
+from tradeflow.streaming.sinks import archive_stream
 
 START = dt.datetime(2026, 3, 18, 17, 34)
 
@@ -153,7 +155,35 @@ def test_sessions_end_with_a_pause(spark):
     work = new_work_dir(spark, "session-test")
     delivered(spark, rows).write.parquet(f"{work}/trade_arrivals.parquet")
     # Late trades are accepted as long as their session is open: the watermark is 30 s behind the first delivery.
-    found = replays.trading_sessions(spark, work).orderBy("symbol", "started_at").collect()
+    sessions = replays.trading_sessions(spark, work)
+    assert sessions.columns == ["symbol", "started_at", "ended_at", "trade_count", "volume", "silent_seconds"]
+    found = sessions.orderBy("symbol", "started_at").collect()
     second = lambda at: int((at - START).total_seconds())
     got = [(r.symbol, second(r.started_at), second(r.ended_at), r.trade_count, r.volume, r.silent_seconds) for r in found]
     assert got == [("A", 0, 330, 5, 10.0, 370.0), ("A", 700, 700, 1, 2.0, None), ("B", 290, 290, 1, 2.0, 610.0), ("B", 900, 900, 1, 2.0, None)]
+
+
+def test_live_trades_meet_the_window_before_them(spark):
+    draw = random.Random(8)
+    # Trades invented for the test: (symbol, price, second), in order of time, with a pause of two minutes.
+    seconds = sorted(draw.choice([draw.uniform(0, 150), draw.uniform(270, 400)]) for _ in range(120)) + [400, 600, 900]
+    made = [(draw.choice("AB"), draw.choice([0.0, 9.0, 10.0, 11.0]), int(s * 1000)) for s in seconds]
+    rows = [(i // 20, ms / 1000, symbol, trade_message(symbol, price, 2.0, BASE_MS + ms, BASE_MS + ms)) for i, (symbol, price, ms) in enumerate(made)]
+    work = new_work_dir(spark, "signals-test")
+    numbers = range(len(made) // 20 + 1)
+    for n in numbers:  # The stream stops after each delivery and goes on from its checkpoint.
+        source = replay_source(delivered(spark, [r for r in rows if r[0] == n]), f"{work}/topic")
+        trades = ops.decode_trade_messages(read_trade_stream(spark, source, "earliest", max_files_per_trigger=1))
+        archive_stream(live_vwap_signals(trades), f"{work}/signals", f"{work}/checkpoint", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{work}/signals").selectExpr("symbol", "price", "unix_millis(event_at) ms", "benchmark_vwap", "signal").collect()
+    first = BASE_MS // 30_000 * 30_000
+    want = []
+    for symbol, price, ms in made:
+        end = (BASE_MS + ms - first) // 30_000 * 30_000 + first
+        minute = [p for s, p, t in made if s == symbol and p > 0 and end - 60_000 <= BASE_MS + t < end]
+        vwap = sum(minute) / len(minute) if minute else None
+        signal = None if vwap is None else "NEUTRAL" if abs(price - vwap) < 1e-8 else "BULLISH" if price > vwap else "BEARISH"
+        want.append((symbol, price, BASE_MS + ms, None if vwap is None else round(vwap, 9), signal))
+    seen = [(r.symbol, r.price, r.ms, None if r.benchmark_vwap is None else round(r.benchmark_vwap, 9), r.signal) for r in got]
+    # The last trade waits for the watermark, which follows 30 s behind it.
+    assert sorted(seen, key=str) == sorted(want[:-1], key=str)

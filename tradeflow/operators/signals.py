@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeflow.functions import is_positive, ratio, round_half_away
@@ -13,6 +13,12 @@ from tradeflow.functions.timeparts import floor_div
 NEUTRAL_SHARE = 1e-9
 
 
+def vwap_signal(price: Column, vwap: Column) -> Column:
+    """BULLISH for a price above the VWAP, BEARISH below, NEUTRAL at it; null where either is missing."""
+    near = (price == vwap) | (F.abs(price - vwap) < vwap * NEUTRAL_SHARE)
+    return F.when(near, "NEUTRAL").when(price > vwap, "BULLISH").when(price < vwap, "BEARISH")
+
+
 def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str = "30 seconds") -> DataFrame:
     """Every trade with the VWAP of its symbol's latest window that had ended, and a signal.
 
@@ -45,8 +51,7 @@ def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str =
     so_far = Window.partitionBy("symbol").orderBy("_slot")
     window = F.when(F.col("vwap").isNotNull(), F.struct("window_end", "vwap"))
     benchmarks = slots.select("symbol", "_slot", F.last(window, ignorenulls=True).over(so_far).alias("_window"))
-    price, vwap = F.col("price"), F.col("_window.vwap")
-    near = (price == vwap) | (F.abs(price - vwap) < vwap * NEUTRAL_SHARE)
+    vwap = F.col("_window.vwap")
     return trades.join(benchmarks, ["symbol", "_slot"], "left").select(
         "symbol",
         "price",
@@ -54,7 +59,7 @@ def trade_vwap_signals(clean_trades: DataFrame, windows: DataFrame, slide: str =
         "event_at",
         F.col("_window.window_end").alias("benchmark_end"),
         vwap.alias("benchmark_vwap"),
-        F.when(near, "NEUTRAL").when(price > vwap, "BULLISH").when(price < vwap, "BEARISH").alias("signal"),
+        vwap_signal(F.col("price"), vwap).alias("signal"),
     )
 
 

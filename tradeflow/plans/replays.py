@@ -19,9 +19,14 @@ from tradeflow.streaming.metrics import trading_sessions as sessions
 from tradeflow.streaming.metrics import with_silence
 from tradeflow.streaming.notifications import NOTIFICATION, decode_notifications, publish_spikes
 from tradeflow.streaming.resends import archive_trades_once as archive_once
-from tradeflow.streaming.sinks import TopicSink, archive_stream, read_published
+from tradeflow.streaming.signals import live_vwap_signals as judged
+from tradeflow.streaming.sinks import BATCH_COLUMN, TopicSink, archive_stream, read_published
 
 SESSION = "symbol string, started_at timestamp, ended_at timestamp, trade_count bigint, volume double"
+SIGNAL = (
+    "symbol string, price double, quantity double, event_at timestamp, "
+    "benchmark_end timestamp, benchmark_vwap double, signal string"
+)
 
 
 def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +82,17 @@ def trading_sessions(spark: SparkSession, tables: str) -> DataFrame:
     archive_stream(sessions(stream), f"{work}/sessions", f"{work}/checkpoint", available_now=True).awaitTermination()
     if not path_exists(spark, f"{work}/sessions"):
         return with_silence(spark.createDataFrame([], SESSION))
-    return with_silence(spark.read.schema(SESSION).parquet(f"{work}/sessions"))
+    return with_silence(spark.read.schema(SESSION).parquet(f"{work}/sessions").drop(BATCH_COLUMN))
+
+
+def live_vwap_signals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trade of the replayed topic, judged by the VWAP of the minute before it as the stream went on."""
+    work = new_work_dir(spark, "live-signals")
+    stream = ops.decode_trade_messages(_replayed(spark, tables, work))
+    archive_stream(judged(stream), f"{work}/signals", f"{work}/checkpoint", available_now=True).awaitTermination()
+    if not path_exists(spark, f"{work}/signals"):
+        return spark.createDataFrame([], SIGNAL)
+    return spark.read.schema(SIGNAL).parquet(f"{work}/signals").drop(BATCH_COLUMN)
 
 
 def lost_records(spark: SparkSession, tables: str) -> DataFrame:
