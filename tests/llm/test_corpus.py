@@ -74,6 +74,10 @@ def test_mixing_to_weights_out_of_reach(spark, caplog):
     described = spark.createDataFrame([("a", 100), ("b", 900), ("c", 500)], "source string, n_tokens long")
     shares = {r.source: r.share for r in mixing.sampling_shares(described, {"source": {"a": 1, "b": 1}}, 0.5).collect()}
     assert shares == {"a": 1, "b": pytest.approx(375 / 900), "c": 0} and "can't all be met" in caplog.text
+    caplog.clear()
+    only = spark.createDataFrame([("a", "x", 100), ("b", "y", 100)], "source string, lang string, n_tokens long")
+    shares = mixing.sampling_shares(only, {"source": {"a": 1}, "lang": {"y": 1}}, 0.5).collect()
+    assert {r.share for r in shares} == {0} and "can't all be met: 100.0%" in caplog.text
     with pytest.raises(ValueError, match="source"):
         mixing.sampling_shares(described, {"source": {"d": 1}})
 

@@ -112,9 +112,11 @@ def _raked(cells: DataFrame, names: list[str], kept: float) -> DataFrame:
             missed = F.col("missed") + F.abs(F.col("scaled") - F.col("weight"))
             cells = cells.withColumns({"missed": missed, "weight": F.least("tokens", "scaled")})
         cells = cells.drop("scaled").checkpoint()
-        moved, missed = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("missed")).first()
-        if (moved or 0.0) <= TOLERANCE * kept:
-            if (missed or 0.0) > 2 * len(names) * TOLERANCE * kept:
+        sums = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("missed"), F.sum("weight")).first()
+        moved, missed, reached = (s or 0.0 for s in sums)
+        if moved <= TOLERANCE * kept:
+            missed = max(missed, kept - reached)
+            if missed > 2 * len(names) * TOLERANCE * kept:
                 log.warning("the targets of %s can't all be met: %.1f%% of the tokens are off", ", ".join(names), 100 * missed / kept)
             return cells
     raise RuntimeError(f"raking has not settled after {MAX_ROUNDS} rounds")
