@@ -34,6 +34,18 @@ def delivered(spark, rows):
     return spark.createDataFrame(records, schemas.DELIVERED_RECORD)
 
 
+def test_a_large_delivery_is_spread_over_files_and_stays_one_batch(spark):
+    sizes = {1: 40, 2: 1, 3: 95, 5: 12}
+    rows = [(number, i, None, f"{number}") for number, size in sizes.items() for i in range(size)]
+    work = new_work_dir(spark, "replay-test")
+    source = replay_source(delivered(spark, rows), f"{work}/topic", rows_per_file=20)
+    files = spark.read.parquet(source.path).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 40
+    archive_stream(read_trade_stream(spark, source, "earliest"), f"{work}/table", f"{work}/checkpoint", available_now=True).awaitTermination()
+    batches = spark.read.parquet(f"{work}/table").groupBy("batch").agg(F.collect_set(F.col("value").cast("string")), F.count("*"))
+    assert [(r[1], r[2]) for r in batches.orderBy("batch").collect()] == [([str(number)], size) for number, size in sizes.items()]
+
+
 def archived_once(spark, records, restarts=False):
     work = new_work_dir(spark, "once-test")
     numbers = [r[0] for r in records.select("delivery").distinct().orderBy("delivery").collect()]
