@@ -46,6 +46,23 @@ def test_a_large_delivery_is_spread_over_files_and_stays_one_batch(spark):
     assert [(r[1], r[2]) for r in batches.orderBy("batch").collect()] == [([str(number)], size) for number, size in sizes.items()]
 
 
+def test_replayed_streams_keep_state_in_a_partition_per_core(spark):
+    work = new_work_dir(spark, "state-test")
+    source = replay_source(delivered(spark, trades_of([1.0, 2.0, 3.0], lambda i: 1)), f"{work}/topic")
+    trades = ops.decode_trade_messages(read_trade_stream(spark, source, "earliest"))
+    before = spark.conf.get(replays.PARTITIONS)
+    try:
+        spark.conf.set(replays.PARTITIONS, "50")
+        with replays.state_per_core(spark):
+            query = archive_stream(live_vwap_signals(trades), f"{work}/signals", f"{work}/checkpoint", available_now=True)
+        assert spark.conf.get(replays.PARTITIONS) == "50"
+        query.awaitTermination()
+        used = {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators}
+        assert used == {spark.sparkContext.defaultParallelism}
+    finally:
+        spark.conf.set(replays.PARTITIONS, before)
+
+
 def archived_once(spark, records, restarts=False):
     work = new_work_dir(spark, "once-test")
     numbers = [r[0] for r in records.select("delivery").distinct().orderBy("delivery").collect()]
